@@ -201,3 +201,17 @@ def apply_cleaning_recipe(
     for r in results[1:]:
         out = out.unionByName(r, allowMissingColumns=True)
     return out
+
+
+# -- reference SQL (DuckDB, tables as views) stating what the jobs above return -----
+
+def _cleaned_sql(name: str) -> str:
+    from quizlens.plans.sql_common import BASIC_CTE, CAPPED_CTE, STRICT_CTE, with_ctes
+
+    cte = {"basic": BASIC_CTE, "strict": STRICT_CTE, "capped": CAPPED_CTE}[name]
+    return with_ctes(cte, f"SELECT * FROM {name}")
+
+
+CLEAN_LOG_BASIC_SQL = _cleaned_sql("basic")
+CLEAN_LOG_STRICT_SQL = _cleaned_sql("strict")
+CLEAN_LOG_CAPPED_SQL = _cleaned_sql("capped")

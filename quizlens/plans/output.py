@@ -69,3 +69,16 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` (unless already finished there) and read it back."""
     written = write_table(df, path)
     return read_back(df.sparkSession, written, df.schema)
+
+
+def cut(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` into the shared folder and continue from the saved copy.
+
+    Used after a large plan collapses to a small table (one row per question, say) that
+    several later steps read: they then start from the saved rows instead of
+    re-running the plan, and the saved rows survive the loss of an executor.
+    """
+    from quizlens.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
