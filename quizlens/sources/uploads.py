@@ -83,7 +83,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     tokens = F.array(*[F.lit(t) for t in MISSING_TOKENS])
 
     def field(name: str) -> Column:
-        raw = _unquote(F.try_element_at(F.col("_fields"), F.array_position(F.col("_names"), F.lit(name)).cast("int")))
+        pos = F.array_position(F.col("_names"), F.lit(name)).cast("int")
+        raw = _unquote(F.when(pos > 0, F.try_element_at(F.col("_fields"), pos)))
         return F.when(~F.array_contains(tokens, raw), raw)
 
     d = d.withColumns({f"_raw_{c}": field(c) for c in LOG_COLUMNS})
