@@ -40,10 +40,11 @@ def _bucketed(df: DataFrame, order_by: Sequence[str], width: float) -> DataFrame
     return df.withColumn(_B0, _range_bucket(df, first, width)).withColumn(_B1, lo)
 
 
-def _bucket_keys_equal(left: DataFrame, right: DataFrame, extra: Sequence[str] = ()) -> Column:
-    cond = left[_B0].eqNullSafe(right[_B0]) & left[_B1].eqNullSafe(right[_B1])
-    for c in extra:
-        cond = cond & left[c].eqNullSafe(right[c])
+def _keys_equal(keys: Sequence[str]) -> Column:
+    """Null-safe equality of the named columns of the frames aliased ``l`` and ``r``."""
+    cond = F.lit(True)
+    for c in keys:
+        cond = cond & F.col(f"l.{c}").eqNullSafe(F.col(f"r.{c}"))
     return cond
 
 
@@ -73,16 +74,17 @@ def fill_along(
     within = Window.partitionBy(_B0, _B1).orderBy(*sort).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = b.withColumn("_local_fill", F.last(column, ignorenulls=True).over(within))
 
-    # The value each bucket hands on: its last non-null value in scan order.
-    rank = F.when(F.col(column).isNotNull(), F.struct(*[F.col(c) for c in order_by]))
+    # The value each bucket hands on: the running fill at its last row in scan order.
+    # Taken from the window's output, so it shares the window's shuffle.
+    rank = F.struct(*[F.col(c) for c in order_by])
     pick = F.min_by if backward else F.max_by
-    ends = b.groupBy(_B0, _B1).agg(pick(F.col(column), rank).alias("_end"))
+    ends = local.groupBy(_B0, _B1).agg(pick(F.col("_local_fill"), rank).alias("_end"))
     before = Window.orderBy(*bucket_sort).rowsBetween(Window.unboundedPreceding, -1)
     carries = ends.select(_B0, _B1, F.last("_end", ignorenulls=True).over(before).alias("_carry"))
 
-    joined = local.join(carries, _bucket_keys_equal(local, carries), "left")
-    filled = F.coalesce(local["_local_fill"], carries["_carry"]).cast(df.schema[column].dataType)
-    return joined.select(*[filled.alias(c) if c == column else local[c] for c in cols])
+    joined = local.alias("l").join(carries.alias("r"), _keys_equal([_B0, _B1]), "left")
+    filled = F.coalesce(F.col("l._local_fill"), F.col("r._carry")).cast(df.schema[column].dataType)
+    return joined.select(*[filled.alias(c) if c == column else F.col(f"l.{c}").alias(c) for c in cols])
 
 
 def ordered_position(
@@ -103,12 +105,10 @@ def ordered_position(
     parts = list(partition_by)
     b = df.withColumn(_B0, bucket).withColumn(_B1, F.lit(None).cast("int"))
     numbered = b.withColumn("_rn", F.row_number().over(Window.partitionBy(*parts, _B0).orderBy(*sort)))
-    counts = b.groupBy(*parts, _B0).agg(F.count(F.lit(1)).alias("_n"))
+    # Bucket sizes from the numbered rows, on the partitioning the window already made.
+    counts = numbered.groupBy(*parts, _B0).agg(F.max("_rn").alias("_n"))
     earlier = Window.partitionBy(*parts).orderBy(bucket_sort).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*parts, _B0, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    cond = numbered[_B0].eqNullSafe(offsets[_B0])
-    for c in parts:
-        cond = cond & numbered[c].eqNullSafe(offsets[c])
-    joined = numbered.join(offsets, cond, "left")
-    pos = (joined["_offset"] + joined["_rn"]).cast("long").alias(name)
-    return joined.select(*[numbered[c] for c in df.columns], pos)
+    joined = numbered.alias("l").join(offsets.alias("r"), _keys_equal([*parts, _B0]), "left")
+    pos = (F.col("r._offset") + F.col("l._rn")).cast("long").alias(name)
+    return joined.select(*[F.col(f"l.{c}").alias(c) for c in df.columns], pos)

@@ -279,7 +279,7 @@ def train_regressors(spark: SparkSession, data_dir: str, out_dir: str | None = N
     rows = FE.interaction_features(clean_capped(_log(spark, data_dir)))
     rows = rows.withColumn("elapsed_time_capped",
                            F.when(F.col("elapsed_time_seconds") > 700, 700.0).otherwise(F.col("elapsed_time_seconds")))
-    rows = rows.select(*REGRESSION_FEATURES, "difficulty_proxy").dropna()
+    rows = cut(rows.select(*REGRESSION_FEATURES, "difficulty_proxy").dropna())
     split = cut(SP.random_split(rows, 0.2, 42))
     scaled = cut(SP.scale_with_train(split, REGRESSION_FEATURES))
     out = []

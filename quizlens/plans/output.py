@@ -72,13 +72,14 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
 
 
 def cut(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` into the shared folder and continue from the saved copy.
+    """Write ``df`` as a table in the shared folder and continue from the written copy.
 
     Used after a large plan collapses to a small table (one row per question, say) that
-    several later steps read: they then start from the saved rows instead of
-    re-running the plan, and the saved rows survive the loss of an executor.
+    several later steps read: they then start from the saved rows instead of re-running
+    the plan, and the saved rows survive the loss of an executor.  Unlike an eager
+    ``checkpoint()``, the plan runs once.
     """
-    from quizlens.session import ensure_checkpoint_dir
+    from quizlens.session import shared_dir
 
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    return materialize(df, f"{shared_dir(spark)}/quizlens/cuts/{uuid.uuid4().hex}")

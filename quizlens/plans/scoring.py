@@ -250,7 +250,7 @@ def stratified_split(spark: SparkSession, data_dir: str, test_size: float = 0.2,
 
 
 def random_split(spark: SparkSession, data_dir: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:
-    rows = FE.interaction_features(clean_capped(_log(spark, data_dir)))
+    rows = cut(FE.interaction_features(clean_capped(_log(spark, data_dir))))
     return SP.random_split(rows, test_size, seed)
 
 
