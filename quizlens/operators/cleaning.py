@@ -60,8 +60,20 @@ def normalize_text(df: DataFrame, column: str = "user_answer") -> DataFrame:
 
 
 def drop_missing(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
-    """Drop rows with a null in any (or any listed) column; empty text is not null."""
-    return df.dropna(how="any", subset=list(subset) if subset else None)
+    """Drop rows with a null in any (or any listed) column; empty text is not null.
+
+    Written as a conjunction of ``isNotNull`` tests, which reach the Parquet scan as
+    pushed filters (``dropna`` plans a filter that the scan cannot take).  Floating
+    columns also drop NaN, as ``dropna`` does.
+    """
+    cols = list(subset) if subset else list(df.columns)
+    cond = F.lit(True)
+    for c in cols:
+        keep = F.col(c).isNotNull()
+        if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType)):
+            keep = keep & ~F.isnan(F.col(c))
+        cond = cond & keep
+    return df.where(cond)
 
 
 def _fill_numeric_stat(df: DataFrame, column: str, method: str) -> DataFrame:
