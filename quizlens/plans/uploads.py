@@ -129,7 +129,9 @@ def upsert_uploads_into_log(spark: SparkSession, data_dir: str, out_dir: str | N
     while pending:
         batch, pending = pending[:step], pending[step:]
         if parsed_rows is None:
-            parsed_rows = UP.good_rows(ingest(spark, data_dir))
+            # Parse once into a table, then filter it: a filter on ``reason`` placed
+            # over the parse itself would be pushed into it and re-run the parse.
+            parsed_rows = UP.good_rows(materialize(ingest(spark, data_dir), f"{base}/parsed"))
         cand = upload_candidates(parsed_rows.where(F.col("upload_id").isin(batch)), files)
         new_state, bad = merge(state, cand)
         n += 1
