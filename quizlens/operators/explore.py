@@ -1,6 +1,6 @@
 """Exploration: the tables behind the charts of an exploratory report.
 
-Every chart of the source project becomes the table it is drawn from: counts per hour,
+Every exploratory chart is served as the table it is drawn from: counts per hour,
 quantiles, histograms with empty bins, density curves, box statistics, value shares,
 top-k lists, user segments and weekday-by-hour grids.  Global statistics enter plans as
 scalar subqueries; grouped ones are hash aggregations with map-side partial aggregation,

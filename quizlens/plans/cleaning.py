@@ -1,6 +1,6 @@
 """Cleaning presets and the jobs that write cleaned logs.
 
-Three presets reproduce the three ways the source project cleans a raw log.  Step
+Three presets: basic, strict (batch) and capped (interactive analysis) cleaning.  Step
 order changes results and is kept: for example the strict preset checks ID prefixes
 only after the quantile trim, so rows with bad IDs still count in the 0.99 quantile.
 """

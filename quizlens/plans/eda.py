@@ -1,8 +1,8 @@
 """Exploration jobs over the cleaned log, and the full exploration report.
 
-As in the source project's batch script, the user, question, correlation and pivot
-analyses use rows of at most 120 s; hourly counts, quantiles and answer shares use
-all cleaned rows.
+The user, question, correlation and pivot analyses use rows of at most 120 s, which
+leaves out answers left open far longer than any real attempt; hourly counts,
+quantiles and answer shares use all cleaned rows.
 """
 
 from __future__ import annotations
