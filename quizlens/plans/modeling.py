@@ -237,9 +237,13 @@ GRID_SCHEMA = ("config_id bigint, model string, train_rows bigint, test_rows big
 
 
 def train_classifier_grid(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """One model per configuration (boosted stumps are left to ``train_adaboost``), with
-    held-out and cross-validated scores; writes per-config confusion matrices,
-    importances and the metrics in long form."""
+    """One model per configuration, with held-out and cross-validated scores; writes
+    per-config confusion matrices, importances and the metrics in long form.
+
+    Boosted-stump configurations are trained by ``train_adaboost``, which reports their
+    rounds and held-out scores; with their cross-validation folds running alongside the
+    other fits, the grid outgrew a 1 GB driver heap.
+    """
     out_dir = out_dir or run_folder(spark, "train_classifier_grid")
     configs = [c for c in SC.training_configs(spark, data_dir) if c["model"] != "adaboost"]
     app = cut(SC.score_questions_app(spark, data_dir))
@@ -260,13 +264,11 @@ def train_adaboost(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     for cfg in configs:
         labels, feats, split = _prepare_config(app, cfg)
         train, test = split.where("split = 'train'"), split.where("split = 'test'")
-        model = TR.BoostedStumps.fit(train, feats, len(labels), int(cfg.get("n_estimators") or 50),
-                                     float(cfg.get("learning_rate") or 1.0), cut=cut)
+        model = TR.fit_classifier(train, feats, "adaboost", labels=labels, **_config_params(cfg))
         model.save(spark, f"{out_dir}/config_id={int(cfg['config_id'])}")
-        mapping = F.create_map(*[x for i, v in enumerate(labels) for x in (F.lit(float(i)), F.lit(v))])
-        pred = model.transform(test).withColumn("predicted_class", mapping[F.col("prediction")])
-        scores = evaluate(pred)
-        out.append((int(cfg["config_id"]), len(model.stumps), test.count(), scores["accuracy"], scores["f1"]))
+        scores = evaluate(model.transform(test))
+        out.append((int(cfg["config_id"]), len(model.ensemble.stumps), test.count(), scores["accuracy"],
+                    scores["f1"]))
     return spark.createDataFrame(out, "config_id bigint, rounds_used int, test_rows bigint, accuracy double, f1 double")
 
 
