@@ -21,6 +21,8 @@ from quizlens.llm.tables import read_documents
 from quizlens.llm.text_arrays import mix, parts
 
 DIMENSIONS = 1024
+PART_ROWS = 1000
+PART_RUNS = 8192
 LETTER_KINDS = 64
 UNKNOWN = "und"
 
@@ -49,7 +51,7 @@ def _run_vectors(runs: np.ndarray) -> np.ndarray:
 
 def text_vectors(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """For runs of rows: first, last, whether each has a letter, and the unit vector of each."""
-    for part in parts(column):
+    for part in parts(column, rows=PART_ROWS):
         rows = part.last - part.first
         codes = np.frombuffer(part.data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
         begins = np.searchsorted(np.flatnonzero((part.data & 0xC0) != 0x80), part.offsets)
@@ -72,12 +74,11 @@ def text_vectors(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nd
         pairs, times = np.unique(owner[:-2][same] << 18 | run[same], return_counts=True)
         runs, place = np.unique(pairs & 0x3FFFF, return_inverse=True)
         vectors = np.zeros((rows, DIMENSIONS), np.float32)
-        for low in range(0, rows, 256):
-            a, b = np.searchsorted(pairs, [low << 18, min(low + 256, rows) << 18])
-            table = np.zeros((min(256, rows - low), len(runs)), np.float32)
-            table[(pairs[a:b] >> 18) - low, place[a:b]] = times[a:b]
-            if a < b:
-                vectors[low : low + 256] = table @ _run_vectors(runs)
+        for low in range(0, len(runs), PART_RUNS):
+            own = (place >= low) & (place < low + PART_RUNS)
+            table = np.zeros((rows, min(PART_RUNS, len(runs) - low)), np.float32)
+            table[pairs[own] >> 18, place[own] - low] = times[own]
+            vectors += table @ _run_vectors(runs[low : low + PART_RUNS])
         vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
         yield part.first, part.last, has_letter, vectors
 

@@ -29,8 +29,8 @@ class Part(NamedTuple):
     offsets: np.ndarray
 
 
-def parts(column: pa.Array, limit: int = PART_BYTES) -> Iterator[Part]:
-    """Cut a string or binary column into runs of rows of about ``limit`` bytes; null is empty."""
+def parts(column: pa.Array, limit: int = PART_BYTES, rows: int = 100_000) -> Iterator[Part]:
+    """Cut a string or binary column into runs of about ``limit`` bytes and ``rows`` rows at most; null is empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = column.cast(pa.large_binary())
@@ -44,7 +44,7 @@ def parts(column: pa.Array, limit: int = PART_BYTES) -> Iterator[Part]:
     first = 0
     while first < len(column):
         last = int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1
-        last = min(max(last, first + 1), len(column))
+        last = min(max(last, first + 1), first + rows, len(column))
         yield Part(first, last, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
         first = last
 
