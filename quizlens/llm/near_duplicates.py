@@ -200,10 +200,11 @@ def near_duplicate_groups(docs: DataFrame, *, shingle_words: int, percent: int =
     )
     merged = cut(connected(first_links))
 
-    grouped = members.join(merged.withColumnRenamed("node", "rep"), "rep", "left").withColumn("component", F.coalesce("component", "rep"))
+    # every pair with an entry's centre has been tested already
+    grouped = members.where("rep != centre").drop("centre").join(merged.withColumnRenamed("node", "rep"), "rep", "left").withColumn("component", F.coalesce("component", "rep"))
     per_group = grouped.groupBy("slot", "entry", "component").agg(F.count("*").alias("n"))
     unsettled = per_group.groupBy("slot", "entry").agg(F.count("*").alias("groups"), F.max_by("component", F.struct("n", "component")).alias("largest")).where("groups > 1")
-    rest = cut(grouped.drop("centre").join(unsettled.drop("groups"), ["slot", "entry"]))
+    rest = cut(grouped.join(unsettled.drop("groups"), ["slot", "entry"]))
     full = rest.join(sets, "rep").join(reps.select("rep", "entries"), "rep")
     weight = rest.join(sets.select("rep", (F.length("shingles") / 8).alias("size")), "rep").groupBy("slot", "entry").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"))
     full = full.join(weight, ["slot", "entry"]).withColumn("block", F.pmod(F.xxhash64("rep"), "blocks"))
