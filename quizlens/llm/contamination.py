@@ -1,9 +1,10 @@
 """Benchmark passages in documents, found with a positional inverted index.
 
 The index holds a posting (document, position) for every place of a benchmark word in the
-documents.  A benchmark window of ten words is looked up from its three rarest words: their
-lists, shifted by the words' offsets in the window, meet where the window can start.  The
-other words' lists are intersected only there.  All work is joins and grouping of postings.
+documents.  A benchmark window of ten words is looked up from its rarest word: that word's
+list, shifted by its offset, says where the item could stand.  The list of the second
+rarest word is intersected with these places, and the other words' lists only where both
+meet.  All work is joins and grouping of postings.
 """
 
 from __future__ import annotations
@@ -16,22 +17,23 @@ from quizlens.llm.word_columns import lower_ascii, row_key, word_array
 from quizlens.plans.output import cut
 
 WINDOW_WORDS = 10
-RAREST = 3
+NEAR_WORDS = 3
 
 
-def benchmark_windows(benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
-    """(item_id, window, offset, term) for each word of each run of ``size`` item words.
+def item_words(benchmark: DataFrame) -> DataFrame:
+    """(item_id, offset, term, n) for each word of each item, n being the item's number of words."""
+    items = benchmark.where("item_id is not null").select("item_id", word_array(lower_ascii(F.col("text"))).alias("words")).distinct()
+    return items.select("item_id", F.size("words").alias("n"), F.posexplode("words").alias("offset", "term"))
 
-    An item with fewer words is one window, and one without words has none.
+
+def item_windows(words: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
+    """(item_id, window, length, offset, term): each run of ``size`` words by its first offset.
+
+    An item with fewer words is one window.
     """
-    items = benchmark.where("item_id is not null").select("item_id", word_array(lower_ascii(F.col("text"))).alias("words"))
-    items = items.where(F.size("words") > 0).distinct()
-    starts = F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - size, F.lit(0))))
-    windows = items.withColumn("at", starts).withColumn("words", F.slice("words", F.col("at") + 1, size))
-    return windows.select(
-        "item_id", F.xxhash64("item_id", "at", "words").alias("window"), F.size("words").alias("length"),
-        F.posexplode("words").alias("offset", "term"),
-    )
+    last = F.greatest(F.col("n") - size, F.lit(0))
+    holds = F.sequence(F.greatest(F.col("offset") - size + 1, F.lit(0)), F.least("offset", last))
+    return words.select("item_id", F.explode(holds).alias("window"), F.least("n", F.lit(size)).alias("length"), "offset", "term")
 
 
 def build_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
@@ -40,34 +42,38 @@ def build_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
     return cut(words.join(broadcast_if_small(terms), "term"))
 
 
-def find_windows(index: DataFrame, windows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Exact places (key, item_id, window, start, length) and near ones (key, item_id).
+def find_windows(index: DataFrame, words: DataFrame, windows: DataFrame, frequency: DataFrame) -> DataFrame:
+    """All places (key, item_id, start, length) where a window's words stand in a row."""
+    rarity = F.array_sort(F.collect_list(F.struct(F.coalesce("places", F.lit(0)).alias("places"), "offset", "term")))
+    rarest = windows.join(frequency, "term", "left").groupBy("item_id", "window").agg(rarity.alias("by")).where("by[0].places > 0")
+    first, second = F.col("by")[0], F.element_at("by", F.least(F.size("by"), F.lit(2)))
+    anchors = cut(rarest.select("item_id", first["term"].alias("term"), first["offset"].alias("at"), second["term"].alias("next"), second["offset"].alias("next_at")).distinct())
+
+    possible = index.join(broadcast_if_small(anchors), "term").select(
+        "key", "item_id", (F.col("position") - F.col("at")).alias("shift"), F.col("next").alias("term"), (F.col("position") - F.col("at") + F.col("next_at")).alias("position")
+    )
+    seconds = index.join(broadcast_if_small(anchors.select(F.col("next").alias("term")).distinct()), "term")
+    both = cut(possible.join(seconds, ["key", "term", "position"]).select("key", "item_id", "shift").distinct())
+
+    expected = cut(both.join(broadcast_if_small(words), "item_id").select("key", "item_id", "shift", "offset", "term", (F.col("shift") + F.col("offset")).alias("position")))
+    met = index.join(broadcast_if_small(expected), ["key", "term", "position"]).select("key", "item_id", "shift", "offset").distinct()
+    held = met.join(broadcast_if_small(windows.drop("term")), ["item_id", "offset"]).groupBy("key", "item_id", "shift", "window", "length").agg(F.count("*").alias("n"))
+    return held.where("n = length").select("key", "item_id", (F.col("shift") + F.col("window")).alias("start"), "length")
+
+
+def find_near(index: DataFrame, words: DataFrame, frequency: DataFrame) -> DataFrame:
+    """(key, item_id) where an item's rarest words stand close together, in any order.
 
-    An item is near a document where a window's rarest words stand within ``WINDOW_WORDS``
-    words of where they would stand in the window; exact places are near too.
+    The ``NEAR_WORDS`` rarest words of the item must meet in one of two overlapping rows of
+    cells twice as long as the item: all that lie within its length do.
     """
-    frequency = index.groupBy("term").agg(F.count("*").alias("places"))
-    counted = windows.join(frequency, "term", "left")
-    whole = Window.partitionBy("item_id", "window")
-    counted = counted.withColumn("missing", F.max(F.col("places").isNull()).over(whole))
-    rank = F.row_number().over(whole.orderBy("places", "offset"))
-    rarest = counted.where("not missing").withColumn("rank", rank).where(F.col("rank") <= RAREST)
-    anchors = cut(rarest.select("item_id", "window", "length", "offset", "term"))
-
-    shifted = index.join(broadcast_if_small(anchors), "term").withColumn("start", F.col("position") - F.col("offset"))
-    starts = shifted.groupBy("key", "item_id", "window", "length", "start").agg(F.count("*").alias("n"), F.collect_set("offset").alias("met"))
-    starts = cut(starts.drop("n"))
-    enough = F.least("length", F.lit(RAREST))
-    possible = cut(starts.where((F.size("met") == enough) & (F.col("start") >= 0)).drop("met"))
-
-    expected = possible.join(F.broadcast(windows.select("item_id", "window", "offset", "term")), ["item_id", "window"])
-    expected = cut(expected.withColumn("position", F.col("start") + F.col("offset")))
-    present = index.join(broadcast_if_small(expected), ["key", "position", "term"])
-    exact = present.groupBy("key", "item_id", "window", "start", "length").agg(F.countDistinct("offset").alias("n")).where("n = length").drop("n")
-
-    grid = F.explode(F.array(F.floor(F.col("start") / (2 * WINDOW_WORDS)) * 2, F.floor((F.col("start") + WINDOW_WORDS) / (2 * WINDOW_WORDS)) * 2 + 1))
-    close = starts.withColumn("cell", grid).groupBy("key", "item_id", "window", "length", "cell").agg(F.array_distinct(F.flatten(F.collect_set("met"))).alias("met"))
-    return exact, close.where(F.size("met") == enough).select("key", "item_id").distinct()
+    rank = F.row_number().over(Window.partitionBy("item_id").orderBy("places", "term"))
+    terms = words.select("item_id", "n", "term").distinct().join(frequency, "term").withColumn("rank", rank).where(F.col("rank") <= NEAR_WORDS)
+    terms = cut(terms.withColumn("wanted", F.count("*").over(Window.partitionBy("item_id"))).drop("places", "rank"))
+    cells = F.array(F.floor(F.col("position") / (2 * F.col("n"))) * 2, F.floor((F.col("position") + F.col("n")) / (2 * F.col("n"))) * 2 + 1)
+    places = index.join(broadcast_if_small(terms), "term").select("key", "item_id", "wanted", "term", F.explode(cells).alias("cell"))
+    met = places.distinct().groupBy("key", "item_id", "cell", "wanted").agg(F.count("*").alias("met"))
+    return met.where("met = wanted").select("key", "item_id").distinct()
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -80,9 +86,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items count once, and items without item_id are left out.
     """
     docs = docs.select("doc_id", "text")
-    windows = cut(benchmark_windows(benchmark))
-    exact, near = find_windows(build_index(docs, cut(windows.select("term").distinct())), windows)
-    exact = cut(exact)
+    words = cut(item_words(benchmark))
+    index = build_index(docs, cut(words.select("term").distinct()))
+    frequency = cut(index.groupBy("term").agg(F.count("*").alias("places")))
+    exact = cut(find_windows(index, words, cut(item_windows(words)), frequency))
+    near = find_near(index, words, frequency)
     earlier = Window.partitionBy("key").orderBy("start", "length").rowsBetween(Window.unboundedPreceding, -1)
     end = F.col("start") + F.col("length")
     spans = exact.select("key", "start", "length").distinct().withColumn("covered", F.max(end).over(earlier))

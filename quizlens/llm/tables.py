@@ -15,7 +15,7 @@ SCHEMAS = {
     "labels": "doc_id long, quality int, toxic int",
 }
 
-BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS = 300_000
 
 
 def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
