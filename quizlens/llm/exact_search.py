@@ -98,9 +98,10 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFra
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("long"))
     clean = vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & finite)
-    clean = cut(clean.groupBy("vec_id").agg(F.min("embedding").alias("embedding")).select("vec_id", whole.alias("vector")))
+    least = clean.groupBy("vec_id").agg(F.min("embedding").alias("embedding"), F.max(is_query).alias("is_query"))
+    clean = cut(least.select("vec_id", "is_query", whole.alias("vector")))
     candidates, blocks = _blocks(clean, BLOCK_VECTORS)
-    queries, _ = _blocks(clean.where(is_query), BLOCK_QUERIES)
+    queries, _ = _blocks(clean.where("is_query"), BLOCK_QUERIES)
     meetings = queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
 
     def search(batches):

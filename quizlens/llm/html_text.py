@@ -122,6 +122,9 @@ def threshold(values: np.ndarray) -> float:
 
 def main_text(html: str) -> str:
     """The main text of one page: its lines in page order, joined by one space."""
+    last = html.rfind("<")
+    if last > html.rfind(">") and re.match(r"[/!?a-zA-Z]", html[last + 1 : last + 2]):
+        html = html[:last]  # a tag that breaks off with the page
     page = PageLines()
     page.feed(html)
     page.close()
