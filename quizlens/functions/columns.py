@@ -35,9 +35,15 @@ def epoch_to_timestamp(c: str | Column, unit: str = "ms") -> Column:
 
 
 def parse_timestamp(c: str | Column, lenient: bool = True) -> Column:
-    """Timestamp text with optional fraction and offset; text without an offset is UTC."""
+    """Timestamp text with optional time, seconds, fraction and offset; without an offset it is UTC.
+
+    An offset can be ``Z``, ``+09``, ``+0900`` or ``+09:00``.
+    """
     c = F.trim(col_of(c))
-    has_zone = c.rlike(r"(Z|[+-]\d{2}:?\d{2})$")
+    c = F.regexp_replace(c, r"^(\d{4}-\d{2}-\d{2})$", "$1 00:00:00")
+    c = F.regexp_replace(c, r"^(\S+[ T]\d{1,2}:\d{2})(?![:\d])", "$1:00")
+    c = F.regexp_replace(c, r"(:\d{2}(?:\.\d+)?) ?([+-]\d{2})$", "$1$2:00")
+    has_zone = c.rlike(r":\d{2}(\.\d+)? ?(Z|[+-]\d{2}:?\d{2})$")
     text = F.when(has_zone, c).otherwise(F.concat(c, F.lit("Z")))
     return F.try_to_timestamp(text) if lenient else F.to_timestamp(text)
 

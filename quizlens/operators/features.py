@@ -247,8 +247,15 @@ INTERACTION_COLUMNS = [
 ]
 
 
-def interaction_features(cleaned: DataFrame) -> DataFrame:
-    """One feature row per answer, for regression on the answer level."""
+# What tells one cleaned answer from another.
+ANSWER_KEY = ["user_id", "question_id", "timestamp"]
+
+
+def interaction_features(cleaned: DataFrame, with_key: bool = False) -> DataFrame:
+    """One feature row per answer, for regression on the answer level.
+
+    ``with_key`` keeps the columns of ``ANSWER_KEY`` as well.
+    """
     key = infer_answer_key(cleaned, "first_seen", ["timestamp", "solving_id", "user_id", TIME])
     marked = mark_correct(cleaned, key)
     marked = attach_group_means(marked, Q, {"question_success_rate": "is_correct", "avg_time_per_question": TIME})
@@ -257,4 +264,4 @@ def interaction_features(cleaned: DataFrame) -> DataFrame:
     marked = marked.withColumn(
         "difficulty_proxy", (F.lit(1.0) - F.col("question_success_rate")) * F.col("avg_time_per_question")
     )
-    return marked.select(*INTERACTION_COLUMNS)
+    return marked.select(*INTERACTION_COLUMNS, *(ANSWER_KEY if with_key else []))

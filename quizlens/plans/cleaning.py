@@ -7,8 +7,6 @@ only after the quantile trim, so rows with bad IDs still count in the 0.99 quant
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +17,6 @@ from quizlens.plans.output import materialize, read_back, write_table
 from quizlens.session import run_folder, use_utc
 from quizlens.sources.tables import read_answer_log, read_table
 
-log = logging.getLogger(__name__)
-
 CLEAN_COLUMNS = ["timestamp", "solving_id", "question_id", "user_answer", "user_id", "elapsed_time_seconds"]
 
 # Keep-first order among rows of one answer key in the cleaned presets.
@@ -103,9 +99,9 @@ def clean_log_strict(spark: SparkSession, data_dir: str, out_dir: str | None = N
     table = write_cleaned(read_answer_log(spark, data_dir), "strict", out_dir)
     profile = materialize(column_profile(table), f"{out_dir}/profile")
     stats = materialize(describe(table), f"{out_dir}/describe")
-    log.info("strict cleaning kept %d rows", table.count())
-    log.info("column profile:\n%s", profile._jdf.showString(20, 0, False))
-    log.info("describe:\n%s", stats._jdf.showString(20, 0, False))
+    print(f"strict cleaning kept {table.count()} rows")
+    profile.show(truncate=False)
+    stats.show(truncate=False)
     return table
 
 

@@ -20,7 +20,7 @@ from quizlens.plans import scoring as SC
 from quizlens.plans.cleaning import clean_basic
 from quizlens.plans.output import is_complete, materialize, read_back
 from quizlens.session import run_folder, use_utc
-from quizlens.sources.tables import read_answer_log
+from quizlens.sources.tables import input_key, read_answer_log
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +34,7 @@ def _stage(spark: SparkSession, path: str, build) -> DataFrame:
 
 def difficulty_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     use_utc(spark)
-    base = out_dir or run_folder(spark, "difficulty_end_to_end", stable_key=data_dir.rstrip("/"))
+    base = out_dir or run_folder(spark, "difficulty_end_to_end", stable_key=input_key(spark, data_dir, ["answer_log"]))
     cleaned = _stage(spark, f"{base}/1_cleaned",
                      lambda: CL.sort_interactions(clean_basic(read_answer_log(spark, data_dir))))
     summary = _stage(spark, f"{base}/2_time_summary", lambda: EX.time_summary(cleaned))

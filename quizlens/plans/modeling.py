@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import math
+import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +23,9 @@ from quizlens.operators import splits as SP
 from quizlens.operators import training as TR
 from quizlens.plans import scoring as SC
 from quizlens.plans.cleaning import clean_basic, clean_capped, clean_strict
-from quizlens.plans.output import cut, exists, is_complete, materialize, write_table
+from quizlens.plans.output import cut, is_complete, materialize, read_back, write_table
 from quizlens.session import run_folder, use_utc
-from quizlens.sources.tables import read_answer_log
+from quizlens.sources.tables import input_key, read_answer_log
 
 log = logging.getLogger(__name__)
 
@@ -131,12 +132,13 @@ def classifier_results(q: DataFrame, out_dir: str, labels=("Easy", "Hard")) -> D
     folds = cross_validate(q, SCRIPT_FEATURES, best_name, best_params, labels, 5, "f1")
     cv_mean, cv_std = _mean_std([s for _, _, s in folds])
 
-    model_path = f"{out_dir}/best_model"
-    if not exists(spark, model_path):
+    if not is_complete(spark, f"{out_dir}/saved_model"):
+        # The table that names the model comes last, so one that was saved by half is never loaded.
+        model_path = f"{out_dir}/best_model-{uuid.uuid4().hex[:8]}"
         best.save(model_path)
         write_table(spark.createDataFrame([(lab, i) for i, lab in enumerate(labels)], "label string, code int"),
                     f"{out_dir}/label_mapping")
-        write_table(spark.createDataFrame([(best_name,)], "model string"), f"{out_dir}/best_model_name")
+        write_table(spark.createDataFrame([(best_name, model_path)], "model string, path string"), f"{out_dir}/saved_model")
     pred = best.transform(test).select(F.col("difficulty_class").alias("actual"), F.col("predicted_class").alias("predicted"))
     write_table(ME.confusion_matrix(pred), f"{out_dir}/confusion_matrix")
     write_table(ME.classification_report(pred), f"{out_dir}/classification_report")
@@ -150,8 +152,14 @@ def classifier_results(q: DataFrame, out_dir: str, labels=("Easy", "Hard")) -> D
                                        "cv_mean double, cv_std double")
 
 
+def _model_folder(spark: SparkSession, data_dir: str) -> str:
+    """Where the classifier of these tables is saved and looked for."""
+    return run_folder(spark, "saved_classifier", stable_key=input_key(spark, data_dir, ["answer_log"]))
+
+
 def train_classifiers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out_dir = out_dir or run_folder(spark, "train_classifiers")
+    """Compare the three classifiers and save the best one for ``score_with_saved_model``."""
+    out_dir = out_dir or _model_folder(spark, data_dir)
     return materialize(classifier_results(_script_table(spark, data_dir), out_dir), f"{out_dir}/results")
 
 
@@ -176,12 +184,14 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_with_saved_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Load the saved best classifier (training and saving it first if no saved model
     exists for these tables) and predict the class of every scored question."""
-    model_dir = model_dir or run_folder(spark, "saved_classifier", stable_key=data_dir.rstrip("/"))
+    model_dir = model_dir or _model_folder(spark, data_dir)
     q = cut(_script_table(spark, data_dir))
-    if not is_complete(spark, f"{model_dir}/results"):
+    if not is_complete(spark, f"{model_dir}/saved_model"):
         materialize(classifier_results(q, model_dir), f"{model_dir}/results")
-    model = PipelineModel.load(f"{model_dir}/best_model")
-    return model.transform(q).select("question_id", F.col("difficulty_class").alias("actual"), "predicted_class")
+    model = PipelineModel.load(read_back(spark, f"{model_dir}/saved_model").first()["path"])
+    labels = read_back(spark, f"{model_dir}/label_mapping").withColumnRenamed("label", "predicted_class")
+    scored = model.transform(q).drop("predicted_class").withColumn("code", F.col("prediction").cast("int"))
+    return scored.join(labels, "code").select("question_id", F.col("difficulty_class").alias("actual"), "predicted_class")
 
 
 # -- one classifier per saved configuration ---------------------------------------------
@@ -278,11 +288,11 @@ def train_regressors(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Linear (on standardised features), forest and boosting regressors of the
     difficulty proxy; held-out MAE, RMSE and R squared; importances of the tree models."""
     out_dir = out_dir or run_folder(spark, "train_regressors")
-    rows = FE.interaction_features(clean_capped(_log(spark, data_dir)))
+    rows = FE.interaction_features(clean_capped(_log(spark, data_dir)), with_key=True)
     rows = rows.withColumn("elapsed_time_capped",
                            F.when(F.col("elapsed_time_seconds") > 700, 700.0).otherwise(F.col("elapsed_time_seconds")))
-    rows = cut(rows.select(*REGRESSION_FEATURES, "difficulty_proxy").dropna())
-    split = cut(SP.random_split(rows, 0.2, 42))
+    rows = cut(rows.select(*REGRESSION_FEATURES, "difficulty_proxy", *FE.ANSWER_KEY).dropna())
+    split = cut(SP.random_split(rows, 0.2, 42, key=FE.ANSWER_KEY).drop(*FE.ANSWER_KEY))
     scaled = cut(SP.scale_with_train(split, REGRESSION_FEATURES))
     out = []
     for name in ["linear", "random_forest", "gradient_boosting"]:

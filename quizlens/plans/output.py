@@ -8,20 +8,11 @@ unfinished one is left alone in favour of a new attempt folder.
 
 from __future__ import annotations
 
-import os
 import uuid
-from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _local_path(path: str) -> str | None:
-    u = urlparse(path)
-    if u.scheme in ("", "file"):
-        return u.path
-    return None
-
-
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -29,15 +20,23 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    local = _local_path(path)
-    if local is not None:
-        return os.path.exists(local)
     fs, p = _hadoop_fs(spark, path)
     return fs.exists(p)
 
 
+def finished(spark: SparkSession, path: str) -> str | None:
+    """The folder that holds the finished table of ``path``: itself or a later attempt."""
+    fs, _ = _hadoop_fs(spark, path)
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    path = path.rstrip("/")
+    if fs.exists(new_path(f"{path}/_SUCCESS")):
+        return path
+    attempts = fs.globStatus(new_path(f"{path}-attempt-*/_SUCCESS")) or []
+    return min((a.getPath().getParent().toString() for a in attempts), default=None)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
-    return exists(spark, path.rstrip("/") + "/_SUCCESS")
+    return finished(spark, path) is not None
 
 
 def write_table(df: DataFrame, path: str, *, fmt: str = "parquet", header: bool = True) -> str:
@@ -45,8 +44,8 @@ def write_table(df: DataFrame, path: str, *, fmt: str = "parquet", header: bool
     spark = df.sparkSession
     target = path
     if exists(spark, target):
-        if is_complete(spark, target):
-            return target
+        if done := finished(spark, target):
+            return done
         target = f"{path.rstrip('/')}-attempt-{uuid.uuid4().hex[:8]}"
     writer = df.write.mode("errorifexists")
     if fmt == "csv":
@@ -57,6 +56,8 @@ def write_table(df: DataFrame, path: str, *, fmt: str = "parquet", header: bool
 
 
 def read_back(spark: SparkSession, path: str, schema=None, *, fmt: str = "parquet") -> DataFrame:
+    """Read a finished table, wherever its finished attempt is."""
+    path = finished(spark, path) or path
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)

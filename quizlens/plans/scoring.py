@@ -250,8 +250,8 @@ def stratified_split(spark: SparkSession, data_dir: str, test_size: float = 0.2,
 
 
 def random_split(spark: SparkSession, data_dir: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:
-    rows = cut(FE.interaction_features(clean_capped(_log(spark, data_dir))))
-    return SP.random_split(rows, test_size, seed)
+    rows = cut(FE.interaction_features(clean_capped(_log(spark, data_dir)), with_key=True))
+    return SP.random_split(rows, test_size, seed, key=FE.ANSWER_KEY).drop(*FE.ANSWER_KEY)
 
 
 def scale_features(spark: SparkSession, data_dir: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:

@@ -18,10 +18,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quizlens.plans.output import is_complete, materialize, read_back, write_table
+from quizlens.plans.output import cut, is_complete, materialize, read_back, write_table
 from quizlens.session import run_folder, use_utc
 from quizlens.sources import uploads as UP
-from quizlens.sources.tables import LOG_COLUMNS, read_answer_log, read_table
+from quizlens.sources.tables import input_key, LOG_COLUMNS, read_answer_log, read_table
 
 log = logging.getLogger(__name__)
 
@@ -110,7 +110,7 @@ def upsert_uploads_into_log(spark: SparkSession, data_dir: str, out_dir: str | N
     Re-running with nothing new returns the last version unchanged.
     """
     use_utc(spark)
-    base = out_dir or run_folder(spark, "upsert_uploads_into_log", stable_key=data_dir.rstrip("/"))
+    base = out_dir or run_folder(spark, "upsert_uploads_into_log", stable_key=input_key(spark, data_dir, ["answer_log"]))
     files = read_table(spark, data_dir, "upload_files")
     n = _versions(spark, base)
     if n == 0:
@@ -129,9 +129,10 @@ def upsert_uploads_into_log(spark: SparkSession, data_dir: str, out_dir: str | N
     while pending:
         batch, pending = pending[:step], pending[step:]
         if parsed_rows is None:
-            # Parse once into a table, then filter it: a filter on ``reason`` placed
-            # over the parse itself would be pushed into it and re-run the parse.
-            parsed_rows = UP.good_rows(materialize(ingest(spark, data_dir), f"{base}/parsed"))
+            # Parse once a run into a new table, so that uploads added since are in it, and
+            # then filter it: a filter on ``reason`` placed over the parse itself would be
+            # pushed into it and re-run the parse.
+            parsed_rows = UP.good_rows(cut(ingest(spark, data_dir)))
         cand = upload_candidates(parsed_rows.where(F.col("upload_id").isin(batch)), files)
         new_state, bad = merge(state, cand)
         n += 1

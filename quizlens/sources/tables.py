@@ -88,6 +88,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def input_key(spark: SparkSession, data_dir: str, names: list[str]) -> str:
+    """Names the present content of some tables: their files' paths, sizes and times of change.
+
+    Jobs that reuse finished work keep it under this key, so changed input starts afresh.
+    """
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    found = []
+    for name in names:
+        path = new_path(table_path(data_dir, name))
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+        found += sorted(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}" for f in files)
+    return "\n".join(found)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the known tables from ``data_dir`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))

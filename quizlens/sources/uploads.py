@@ -55,16 +55,16 @@ def header_parts(header_line: Column) -> tuple[Column, Column, Column]:
 
 
 def _number(field: Column) -> Column:
+    """Whole numbers are read as they are; only text with a point or an exponent goes through a double."""
     t = F.trim(field)
-    return F.when(t.rlike(_NUMBER), F.round(t.try_cast("double"), 0).try_cast("long"))
+    return F.when(t.rlike(_NUMBER), F.coalesce(t.try_cast("long"), F.round(t.try_cast("double"), 0).try_cast("long")))
 
 
 def _epoch_millis(field: Column) -> Column:
     t = F.trim(field)
-    numeric = F.round(t.try_cast("double"), 0).try_cast("long")
     parsed = parse_timestamp(t)
     millis = F.floor(F.unix_micros(parsed) / F.lit(1000)).cast("long")
-    return F.when(t.rlike(_NUMBER), numeric).otherwise(millis)
+    return F.when(t.rlike(_NUMBER), _number(field)).otherwise(millis)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     tab, names, valid = header_parts(F.col("header_line"))
     d = lines.select("upload_id", "line_no", "line", text.alias("_text"), tab.alias("_tab"),
                      names.alias("_names"), valid.alias("_valid"))
-    d = d.where(F.trim(F.col("_text")) != "")
+    d = d.where(F.col("_text").rlike(r"\S"))
     d = d.withColumn("_fields", _split(F.col("_text"), F.col("_tab")))
     tokens = F.array(*[F.lit(t) for t in MISSING_TOKENS])
 
