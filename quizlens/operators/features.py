@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from quizlens.functions.stats import quantile, quantiles
 from quizlens.operators.ordered import ordered_position
@@ -182,6 +183,16 @@ def class_index(value: Column, edges: Column, inner: int) -> Column:
     return sum((F.when(edges[j] < value, 1).otherwise(0) for j in range(inner)), F.lit(0))
 
 
+# What the difficulty classes are made from, and the key: no model may learn from them.
+TARGET_INPUTS = ["difficulty", "difficulty_class", "success_rate", "avg_time", "success_z", "time_z", "question_id"]
+
+
+def select_features(df: DataFrame, excluded: Sequence[str] = TARGET_INPUTS, limit: int | None = 5) -> list[str]:
+    """The first ``limit`` numeric columns (None: all) that give nothing of the target away."""
+    numeric = [f.name for f in df.schema if isinstance(f.dataType, NumericType)]
+    return [c for c in numeric if c not in excluded][:limit]
+
+
 def quantile_classes(df: DataFrame, column: str = "difficulty", k: int = 3,
                      labels: Sequence[str] | None = None, out: str = "difficulty_class",
                      round_to: int | None = 9) -> DataFrame:

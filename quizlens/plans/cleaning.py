@@ -15,6 +15,7 @@ from quizlens.operators import outliers as OL
 from quizlens.operators.profile import column_profile, describe
 from quizlens.plans.output import materialize, read_back, write_table
 from quizlens.session import run_folder, use_utc
+from quizlens.sources.files import read_log_file
 from quizlens.sources.tables import read_answer_log, read_table
 
 CLEAN_COLUMNS = ["timestamp", "solving_id", "question_id", "user_answer", "user_id", "elapsed_time_seconds"]
@@ -74,17 +75,27 @@ def _summary(spark: SparkSession, cleaned: DataFrame) -> DataFrame:
     )
 
 
-def write_cleaned(raw: DataFrame, preset: str, out_dir: str, *, sort: bool = True) -> DataFrame:
-    """Run a preset, write the cleaned table (sorted by user, then time) and its summary."""
+def write_cleaned(raw: DataFrame, preset: str, out_dir: str, *, sort: bool = True, fmt: str = "parquet") -> DataFrame:
+    """Run a preset, write the cleaned table (sorted by user, then time) and its summary.
+
+    With ``fmt="csv"`` the cleaned table is a folder of CSV files with headers.
+    """
     spark = raw.sparkSession
     cleaned = clean(raw, preset)
     if sort:
         cleaned = CL.sort_interactions(cleaned)
-    table = materialize(cleaned, f"{out_dir}/cleaned")
+    table = materialize(cleaned, f"{out_dir}/cleaned", fmt=fmt)
     write_table(_summary(spark, table), f"{out_dir}/summary")
     return table
 
 
+def clean_log_file(spark: SparkSession, path: str, preset: str = "basic", out_dir: str | None = None,
+                   fmt: str = "csv") -> DataFrame:
+    """Clean an answer log kept as a CSV or TSV file and write the result, as CSV by default."""
+    use_utc(spark)
+    return write_cleaned(read_log_file(spark, path), preset, out_dir or run_folder(spark, "clean_log_file"), fmt=fmt)
+
+
 def clean_log_basic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Basic cleaning of ``answer_log``; writes the cleaned table and a summary row."""
     use_utc(spark)

@@ -66,10 +66,10 @@ def read_back(spark: SparkSession, path: str, schema=None, *, fmt: str = "parque
     return reader.parquet(path)
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
+def materialize(df: DataFrame, path: str, *, fmt: str = "parquet") -> DataFrame:
     """Write ``df`` to ``path`` (unless already finished there) and read it back."""
-    written = write_table(df, path)
-    return read_back(df.sparkSession, written, df.schema)
+    written = write_table(df, path, fmt=fmt)
+    return read_back(df.sparkSession, written, df.schema, fmt=fmt)
 
 
 def cut(df: DataFrame) -> DataFrame:

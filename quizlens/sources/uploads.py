@@ -54,17 +54,17 @@ def header_parts(header_line: Column) -> tuple[Column, Column, Column]:
     return tab, names, valid
 
 
-def _number(field: Column) -> Column:
+def number_field(field: Column) -> Column:
     """Whole numbers are read as they are; only text with a point or an exponent goes through a double."""
     t = F.trim(field)
     return F.when(t.rlike(_NUMBER), F.coalesce(t.try_cast("long"), F.round(t.try_cast("double"), 0).try_cast("long")))
 
 
-def _epoch_millis(field: Column) -> Column:
+def epoch_millis(field: Column) -> Column:
     t = F.trim(field)
     parsed = parse_timestamp(t)
     millis = F.floor(F.unix_micros(parsed) / F.lit(1000)).cast("long")
-    return F.when(t.rlike(_NUMBER), _number(field)).otherwise(millis)
+    return F.when(t.rlike(_NUMBER), number_field(field)).otherwise(millis)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -89,9 +89,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     d = d.withColumns({f"_raw_{c}": field(c) for c in LOG_COLUMNS})
     typed = {
-        "timestamp": _epoch_millis(F.col("_raw_timestamp")),
-        "solving_id": _number(F.col("_raw_solving_id")),
-        "elapsed_time": _number(F.col("_raw_elapsed_time")),
+        "timestamp": epoch_millis(F.col("_raw_timestamp")),
+        "solving_id": number_field(F.col("_raw_solving_id")),
+        "elapsed_time": number_field(F.col("_raw_elapsed_time")),
     }
     d = d.withColumns({c: e for c, e in typed.items()})
     bad_type = sum(
