@@ -21,6 +21,7 @@ from quizlens.operators import features as FE
 from quizlens.operators import metrics as ME
 from quizlens.operators import splits as SP
 from quizlens.operators import training as TR
+from quizlens.operators.boosting import boosted_stumps
 from quizlens.plans import scoring as SC
 from quizlens.plans.cleaning import clean_basic, clean_capped, clean_strict
 from quizlens.plans.output import cut, is_complete, materialize, read_back, write_table
@@ -220,44 +221,84 @@ def _prepare_config(app: DataFrame, cfg: dict):
     return labels, feats, split
 
 
-def train_one_config(app: DataFrame, cfg: dict, out_dir: str) -> tuple:
-    spark = app.sparkSession
+def _config_fits(app: DataFrame, cfg: dict, out_dir: str) -> list:
+    """The independent fits of a configuration, as functions that return result fields.
+
+    The first one trains on the whole training split and also writes the confusion matrix and
+    the importances; each of the others scores one fold.  Boosted stumps train their folds together.
+    """
+    spark, cid, folds = app.sparkSession, int(cfg["config_id"]), int(cfg.get("cv_folds") or 0)
     labels, feats, split = _prepare_config(app, cfg)
     train, test = split.where("split = 'train'"), split.where("split = 'test'")
-    model = TR.fit_classifier(train, feats, cfg["model"], labels=labels, **_config_params(cfg))
-    pred = model.transform(test)
-    scores = evaluate(pred)
-    cv_mean = cv_std = None
-    if cfg.get("cv_folds"):
-        folds = cross_validate(train.drop("split"), feats, cfg["model"], _config_params(cfg), labels,
-                               int(cfg["cv_folds"]), "accuracy")
-        cv_mean, cv_std = _mean_std([s for _, _, s in folds])
-    cid = int(cfg["config_id"])
-    pairs = pred.select(F.col("difficulty_class").alias("actual"), F.col("predicted_class").alias("predicted"))
-    write_table(ME.confusion_matrix(pairs), f"{out_dir}/confusion_matrix/config_id={cid}")
-    imp = TR.importance_table(spark, model, feats)
-    if imp is not None:
-        write_table(imp, f"{out_dir}/feature_importance/config_id={cid}")
-    return (cid, cfg["model"], train.count(), test.count(), scores["accuracy"], scores["precision"],
-            scores["recall"], scores["f1"], cv_mean, cv_std)
+    if folds:
+        train = cut(SP.stratified_folds(train, "question_id", "difficulty_class", folds))
+    else:
+        train = train.withColumn("fold", F.lit(None).cast("int"))
+
+    def judged(pairs: DataFrame, importances: DataFrame | None) -> dict:
+        pairs = cut(pairs)
+        write_table(ME.confusion_matrix(pairs), f"{out_dir}/confusion_matrix/config_id={cid}")
+        if importances is not None:
+            write_table(importances, f"{out_dir}/feature_importance/config_id={cid}")
+        return {"train_rows": train.count(), "test_rows": pairs.count(), **ME.classification_metrics(pairs).first().asDict()}
+
+    def fit(rows: DataFrame):
+        return TR.fit_classifier(rows, feats, cfg["model"], labels=labels, **_config_params(cfg))
+
+    def whole() -> dict:
+        model = fit(train)
+        pairs = model.transform(test).select(F.col("difficulty_class").alias("actual"), F.col("predicted_class").alias("predicted"))
+        return judged(pairs, TR.importance_table(spark, model, feats))
+
+    def fold(i: int) -> dict:
+        hit = F.col("predicted_class") == F.col("difficulty_class")
+        scored = fit(train.where(F.col("fold") != i)).transform(train.where(F.col("fold") == i))
+        return {"fold_accuracy": [scored.agg(F.avg(hit.cast("double"))).first()[0]]}
+
+    def stumps() -> dict:
+        rows = train.unionByName(test, allowMissingColumns=True)
+        found = boosted_stumps(rows, feats, len(labels), folds, rounds=int(cfg.get("n_estimators") or 50),
+                               rate=float(cfg.get("learning_rate") or 1.0))
+        names = F.array(*[F.lit(v) for v in labels])
+        pairs = found.held_out.where(F.col("fit") == folds).select(
+            F.get(names, F.col("label").cast("int")).alias("actual"), F.get(names, F.col("prediction").cast("int")).alias("predicted"))
+        per_fold = found.held_out.where(F.col("fit") < folds).groupBy("fit").agg(
+            F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy")).collect()
+        model = TR.DecodedStumps(TR.BoostedStumps(found.stumps, found.alphas, len(labels), feats, found.importances), labels)
+        return judged(pairs, TR.importance_table(spark, model, feats)) | {"fold_accuracy": [r.accuracy for r in per_fold]}
+
+    if cfg["model"] == "adaboost":
+        return [stumps]
+    return [whole, *[lambda i=i: fold(i) for i in range(folds)]]
+
+
+def _fit_cost(cfg: dict) -> int:
+    """Steps that a fit takes one after the other; the longest start first."""
+    return int(cfg.get("n_estimators") or 100) * int(cfg["n_classes"]) if cfg["model"] == "gradient_boosting" else 0
 
 
 GRID_SCHEMA = ("config_id bigint, model string, train_rows bigint, test_rows bigint, accuracy double, "
                "precision double, recall double, f1 double, cv_mean double, cv_std double")
 
 
-def train_classifier_grid(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def train_classifier_grid(spark: SparkSession, data_dir: str, out_dir: str | None = None, workers: int = 16) -> DataFrame:
     """One model per configuration, with held-out and cross-validated scores; writes
     per-config confusion matrices, importances and the metrics in long form.
 
-    Boosted-stump configurations are trained by ``train_adaboost``, which reports their
-    rounds and held-out scores; with their cross-validation folds running alongside the
-    other fits, the grid outgrew a 1 GB driver heap.
+    The fits of all configurations and folds share one pool of ``workers`` threads.
     """
     out_dir = out_dir or run_folder(spark, "train_classifier_grid")
-    configs = [c for c in SC.training_configs(spark, data_dir) if c["model"] != "adaboost"]
+    configs = sorted(SC.training_configs(spark, data_dir), key=_fit_cost, reverse=True)
     app = cut(SC.score_questions_app(spark, data_dir))
-    rows = TR.run_parallel([lambda c=c: train_one_config(app, c, out_dir) for c in configs], workers=3)
+    fits = TR.run_parallel([lambda c=c: _config_fits(app, c, out_dir) for c in configs], workers)
+    flat = [(i, fit) for i, of_config in enumerate(fits) for fit in of_config]
+    found = TR.run_parallel([fit for _, fit in flat], workers)
+    rows = []
+    for i, cfg in enumerate(configs):
+        parts = [f for (owner, _), f in zip(flat, found) if owner == i]
+        cv = _mean_std([a for f in parts for a in f.get("fold_accuracy", [])])
+        rows.append((int(cfg["config_id"]), cfg["model"], *[parts[0][c] for c in (
+            "train_rows", "test_rows", "accuracy", "precision", "recall", "f1")], *cv))
     result = materialize(spark.createDataFrame(sorted(rows), GRID_SCHEMA), f"{out_dir}/results")
     long = result.unpivot(["config_id", "model"], ["accuracy", "precision", "recall", "f1", "cv_mean", "cv_std"],
                           "metric", "value").select("config_id", "metric", "value")

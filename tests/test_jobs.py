@@ -139,3 +139,15 @@ def test_folds_cover_every_question(spark, small_dir, monkeypatch):
     folds = modeling.cross_validate_classifier(spark, small_dir).collect()
     assert [r.fold for r in folds] == list(range(5)) and all(0 <= r.weighted_f1 <= 1 for r in folds)
     assert sum(r.test_rows for r in folds) == scoring.score_questions_full(spark, small_dir).count()
+
+
+def test_grid_has_a_row_for_every_configuration(spark, small_dir, tmp_path, monkeypatch):
+    configs = scoring.training_configs(spark, small_dir)
+    few = [c | {"n_estimators": 2 if c["n_estimators"] else None, "cv_folds": 2 if c["cv_folds"] else None} for c in configs]
+    monkeypatch.setattr(modeling.SC, "training_configs", lambda *_: few)
+    rows = {r.config_id: r for r in modeling.train_classifier_grid(spark, small_dir, str(tmp_path)).collect()}
+    assert set(rows) == {c["config_id"] for c in configs}
+    for c in few:
+        r = rows[c["config_id"]]
+        assert r.model == c["model"] and r.test_rows == math.ceil(round(c["test_size"] * (r.train_rows + r.test_rows), 9))
+        assert 0 <= r.accuracy <= 1 and (r.cv_mean is None) == (c["cv_folds"] is None)
