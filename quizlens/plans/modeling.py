@@ -21,6 +21,7 @@ from quizlens.operators import features as FE
 from quizlens.operators import metrics as ME
 from quizlens.operators import splits as SP
 from quizlens.operators import training as TR
+from quizlens.operators.boosted_trees import boosted_trees
 from quizlens.operators.boosting import boosted_stumps
 from quizlens.plans import scoring as SC
 from quizlens.plans.cleaning import clean_basic, clean_capped, clean_strict
@@ -34,6 +35,8 @@ SCRIPT_FEATURES = ["attempts", "median_time", "time_std", "log_attempts", "time_
 BASELINE_FEATURES = ["attempts", "avg_time", "time_std"]
 REGRESSION_FEATURES = ["is_correct", "user_accuracy", "avg_user_time", "attempt_order", "elapsed_time_capped"]
 
+BOOSTED = ("adaboost", "gradient_boosting")
+
 # The three script models in the order they are compared, with their sizes.
 SCRIPT_MODELS = [
     ("logistic_regression", {"max_iter": 1000}),
@@ -225,7 +228,7 @@ def _config_fits(app: DataFrame, cfg: dict, out_dir: str) -> list:
     """The independent fits of a configuration, as functions that return result fields.
 
     The first one trains on the whole training split and also writes the confusion matrix and
-    the importances; each of the others scores one fold.  Boosted stumps train their folds together.
+    the importances; each of the others scores one fold.  Boosted models train their folds together.
     """
     spark, cid, folds = app.sparkSession, int(cfg["config_id"]), int(cfg.get("cv_folds") or 0)
     labels, feats, split = _prepare_config(app, cfg)
@@ -255,28 +258,28 @@ def _config_fits(app: DataFrame, cfg: dict, out_dir: str) -> list:
         scored = fit(train.where(F.col("fold") != i)).transform(train.where(F.col("fold") == i))
         return {"fold_accuracy": [scored.agg(F.avg(hit.cast("double"))).first()[0]]}
 
-    def stumps() -> dict:
+    def boosted() -> dict:
         rows = train.unionByName(test, allowMissingColumns=True)
-        found = boosted_stumps(rows, feats, len(labels), folds, rounds=int(cfg.get("n_estimators") or 50),
-                               rate=float(cfg.get("learning_rate") or 1.0))
+        if cfg["model"] == "adaboost":
+            found = boosted_stumps(rows, feats, len(labels), folds, rounds=int(cfg.get("n_estimators") or 50),
+                                   rate=float(cfg.get("learning_rate") or 1.0))
+        else:
+            found = boosted_trees(rows, feats, len(labels), folds, rounds=int(cfg.get("n_estimators") or 100),
+                                  rate=float(cfg.get("learning_rate") or 0.1), depth=int(cfg.get("max_depth") or 3),
+                                  leaf=int(cfg.get("min_samples_leaf") or 1))
         names = F.array(*[F.lit(v) for v in labels])
         pairs = found.held_out.where(F.col("fit") == folds).select(
             F.get(names, F.col("label").cast("int")).alias("actual"), F.get(names, F.col("prediction").cast("int")).alias("predicted"))
         per_fold = found.held_out.where(F.col("fit") < folds).groupBy("fit").agg(
             F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy")).collect()
-        model = TR.DecodedStumps(TR.BoostedStumps(found.stumps, found.alphas, len(labels), feats, found.importances), labels)
-        return judged(pairs, TR.importance_table(spark, model, feats)) | {"fold_accuracy": [r.accuracy for r in per_fold]}
+        importances = TR.ranked_importances(spark, list(zip(feats, found.importances)))
+        return judged(pairs, importances) | {"fold_accuracy": [r.accuracy for r in per_fold]}
 
-    if cfg["model"] == "adaboost":
-        return [stumps]
+    if cfg["model"] in BOOSTED:
+        return [boosted]
     return [whole, *[lambda i=i: fold(i) for i in range(folds)]]
 
 
-def _fit_cost(cfg: dict) -> int:
-    """Steps that a fit takes one after the other; the longest start first."""
-    return int(cfg.get("n_estimators") or 100) * int(cfg["n_classes"]) if cfg["model"] == "gradient_boosting" else 0
-
-
 GRID_SCHEMA = ("config_id bigint, model string, train_rows bigint, test_rows bigint, accuracy double, "
                "precision double, recall double, f1 double, cv_mean double, cv_std double")
 
@@ -288,7 +291,7 @@ def train_classifier_grid(spark: SparkSession, data_dir: str, out_dir: str | Non
     The fits of all configurations and folds share one pool of ``workers`` threads.
     """
     out_dir = out_dir or run_folder(spark, "train_classifier_grid")
-    configs = sorted(SC.training_configs(spark, data_dir), key=_fit_cost, reverse=True)
+    configs = sorted(SC.training_configs(spark, data_dir), key=lambda c: c["model"] not in BOOSTED)  # the longest start first
     app = cut(SC.score_questions_app(spark, data_dir))
     fits = TR.run_parallel([lambda c=c: _config_fits(app, c, out_dir) for c in configs], workers)
     flat = [(i, fit) for i, of_config in enumerate(fits) for fit in of_config]
