@@ -9,16 +9,21 @@ self-join: with y replaced by its dense rank, every pair that differs in y first
 differs at one bit of that rank, inside a group of rows sharing the higher bits.  For
 each bit, a prefix sum along x counts, for every row with the bit 0, the rows with
 the bit 1 and a strictly smaller x.  That is log2(distinct y) windowed passes.
+
+Every prefix sum runs over balanced ranges of values, so a column with many distinct
+values is not sorted in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quizlens.functions.stats import pearson
+from quizlens.operators.ordered import sum_before
+from quizlens.plans.output import cut
 
 
 def _pairs(cols: Sequence[str]) -> list[tuple[str, str]]:
@@ -29,8 +34,8 @@ def _long_form(values: dict[tuple[str, str], DataFrame], cols: Sequence[str], na
                diagonal: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for (a, b), frame in values.items():
-        parts.append(frame.select(F.lit(a).alias("x_col"), F.lit(b).alias("y_col"), F.col("v").alias(name)))
-        parts.append(frame.select(F.lit(b).alias("x_col"), F.lit(a).alias("y_col"), F.col("v").alias(name)))
+        both = [F.struct(F.lit(x).alias("x_col"), F.lit(y).alias("y_col"), F.col("v").alias(name)) for x, y in ((a, b), (b, a))]
+        parts.append(frame.select(F.inline(F.array(*both))))
     for a, frame in diagonal.items():
         parts.append(frame.select(F.lit(a).alias("x_col"), F.lit(a).alias("y_col"), F.col("v").alias(name)))
     out = parts[0]
@@ -61,7 +66,7 @@ def pearson_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def _pair_counts(df: DataFrame, a: str, b: str) -> DataFrame:
-    return (
+    return cut(
         df.select(F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
         .where(F.col("x").isNotNull() & F.col("y").isNotNull())
         .groupBy("x", "y").agg(F.count(F.lit(1)).cast("double").alias("c"))
@@ -69,9 +74,8 @@ def _pair_counts(df: DataFrame, a: str, b: str) -> DataFrame:
 
 
 def _average_ranks(counts: DataFrame, col: str) -> DataFrame:
-    per = counts.groupBy(col).agg(F.sum("c").alias("_c"))
-    before = Window.orderBy(col).rowsBetween(Window.unboundedPreceding, -1)
-    return per.select(col, (F.coalesce(F.sum("_c").over(before), F.lit(0.0)) + (F.col("_c") + 1) / 2).alias(f"r{col}"))
+    per = sum_before(counts.groupBy(col).agg(F.sum("c").alias("_c")), "_c", col, "_before")
+    return per.select(col, (F.col("_before") + (F.col("_c") + 1) / 2).alias(f"r{col}"))
 
 
 def spearman_pair(df: DataFrame, a: str, b: str) -> DataFrame:
@@ -96,8 +100,7 @@ def spearman_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def kendall_pair(df: DataFrame, a: str, b: str) -> DataFrame:
     """One row, column v: Kendall tau-b of a and b over rows where both are non-null."""
     t = _pair_counts(df, a, b)
-    ys = t.select("y").distinct()
-    ys = ys.select("y", (F.dense_rank().over(Window.orderBy("y")) - 1).alias("ry"))
+    ys = sum_before(t.select("y", F.lit(1).alias("one")).distinct(), "one", "y", "ry").drop("one")
     t = t.join(ys, "y")
     levels = F.greatest(F.lit(1), F.ceil(F.log2(t.agg(F.max("ry") + 1).scalar())).cast("int"))
     exploded = t.select("x", "ry", "c", F.explode(F.sequence(F.lit(0), levels - 1)).alias("bit"))
@@ -109,10 +112,8 @@ def kendall_pair(df: DataFrame, a: str, b: str) -> DataFrame:
         F.sum(F.when(F.col("hi") == 1, F.col("c")).otherwise(0.0)).alias("c1"),
         F.sum(F.when(F.col("hi") == 0, F.col("c")).otherwise(0.0)).alias("c0"),
     )
-    before = Window.partitionBy("bit", "grp").orderBy("x").rowsBetween(Window.unboundedPreceding, -1)
-    discordant = per_x.select((F.col("c0") * F.coalesce(F.sum("c1").over(before), F.lit(0.0))).alias("d")).agg(
-        F.coalesce(F.sum("d"), F.lit(0.0)).alias("D")
-    )
+    ones = sum_before(per_x, "c1", "x", "ones", partition_by=["bit", "grp"])
+    discordant = ones.agg(F.coalesce(F.sum(F.col("c0") * F.col("ones")), F.lit(0.0)).alias("D"))
     tx = t.groupBy("x").agg(F.sum("c").alias("k")).agg(F.sum(F.col("k") * (F.col("k") - 1) / 2).alias("n1"))
     ty = t.groupBy("y").agg(F.sum("c").alias("k")).agg(F.sum(F.col("k") * (F.col("k") - 1) / 2).alias("n2"))
     tt = t.agg(F.sum("c").alias("n"), F.sum(F.col("c") * (F.col("c") - 1) / 2).alias("n3"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from quizlens.functions import columns as C
 from quizlens.functions.stats import approx_quantiles, quantile, quantiles, sample_skewness
 from quizlens.operators.ordered import ordered_position
+from quizlens.plans.output import cut
 
 
 def time_summary(df: DataFrame, column: str = "elapsed_time_seconds") -> DataFrame:
@@ -146,46 +147,32 @@ def kde(
 def box_stats(df: DataFrame, column: str, by: str | None = None, whisker: float = 1.5) -> DataFrame:
     """Quartiles, whiskers at the last values within ``whisker`` * IQR, outlier counts.
 
-    With ``by``, one row per non-null group plus one row (group null) over all rows.
-    The quartiles are one grouped aggregation; the whiskers a second pass over the rows
-    joined to the per-group quartile table (one row per group).
+    With ``by``, one row per non-null group plus one row (group null) over all rows.  The rows
+    are first counted per group and value; that table gives quartiles and whiskers.  An empty
+    table gives no row.
     """
-    x = F.col(column).cast("double")
     label = by or "group"
-    fields = ["n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers"]
-
-    def quartiles(frame: DataFrame, keys: list[str]) -> DataFrame:
-        q = frame.groupBy(*keys).agg(F.count(x).alias("n"), quantiles(x, [0.25, 0.5, 0.75]).alias("_q"))
-        q = q.select(*keys, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
-        spread = F.col("q3") - F.col("q1")
-        return q.withColumns({"_lo": F.col("q1") - F.lit(whisker) * spread, "_hi": F.col("q3") + F.lit(whisker) * spread})
-
-    def whiskers(rows: DataFrame, keys: list[str], lo: Column, hi: Column) -> DataFrame:
-        inside = (F.col("_x") >= lo) & (F.col("_x") <= hi)
-        return rows.groupBy(*keys).agg(
-            F.min(F.when(inside, F.col("_x"))).alias("lower_whisker"),
-            F.max(F.when(inside, F.col("_x"))).alias("upper_whisker"),
-            F.count_if(~inside).cast("long").alias("outliers"),
-        )
-
-    # All rows together: the quartiles are one scalar subquery.
-    q_all = quartiles(df, []).select(F.struct("*")).scalar()
-    rows_all = df.select(x.alias("_x")).where(F.col("_x").isNotNull())
-    overall = whiskers(rows_all, [], q_all.getField("_lo"), q_all.getField("_hi")).select(
-        F.lit(None).cast("string").alias(label), q_all.getField("n").alias("n"), q_all.getField("q1").alias("q1"),
-        q_all.getField("median").alias("median"), q_all.getField("q3").alias("q3"),
-        "lower_whisker", "upper_whisker", F.coalesce("outliers", F.lit(0)).cast("long").alias("outliers"),
-    )
-    if by is None:
-        return overall
-    keyed = df.where(F.col(by).isNotNull())
-    q = quartiles(keyed, [by])
-    rows = keyed.select(by, x.alias("_x")).where(F.col("_x").isNotNull()).join(q.select(by, "_lo", "_hi"), by)
-    w = whiskers(rows, [by], F.col("_lo"), F.col("_hi"))
-    grouped = q.join(w, by, "left").select(
-        F.col(by).cast("string").alias(label), *[F.coalesce(f, F.lit(0)).cast("long").alias(f) if f == "outliers" else F.col(f) for f in fields]
+    group = F.col(by).cast("string") if by else F.lit(None).cast("string")
+    counts = cut(
+        df.select(group.alias(label), F.col(column).cast("double").alias("_x")).groupBy(label, "_x").agg(F.count("*").alias("_n"))
     )
-    return grouped.unionByName(overall)
+    everything = F.array(F.struct(F.lit(True).alias("_all"), F.lit(None).cast("string").alias(label)))
+    groups = F.array(F.struct(F.lit(False).alias("_all"), F.col(label)))
+    wanted = F.when(F.col(label).isNull(), everything).otherwise(F.concat(everything, groups))
+    counts = counts.select("_x", "_n", F.inline(wanted)).groupBy("_all", label, "_x").agg(F.sum("_n").alias("_n"))
+    n = F.when(F.col("_x").isNull(), 0).otherwise(F.col("_n"))
+    q = counts.groupBy("_all", label).agg(
+        F.sum(n).alias("n"), F.percentile("_x", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("_n")).alias("_q"))
+    q = q.select("_all", label, "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(["q1", "median", "q3"])])
+    spread = F.lit(whisker) * (F.col("q3") - F.col("q1"))
+    same = F.col("c._all").eqNullSafe(F.col("q._all")) & F.col(f"c.{label}").eqNullSafe(F.col(f"q.{label}"))
+    rows = counts.alias("c").join(q.alias("q"), same).select("q.*", "c._x", "c._n")
+    inside = F.col("_x").between(F.col("q1") - spread, F.col("q3") + spread)
+    return rows.groupBy("_all", label, "n", "q1", "median", "q3").agg(
+        F.min(F.when(inside, F.col("_x"))).alias("lower_whisker"),
+        F.max(F.when(inside, F.col("_x"))).alias("upper_whisker"),
+        F.coalesce(F.sum(F.when(~inside, F.col("_n"))), F.lit(0)).cast("long").alias("outliers"),
+    ).drop("_all")
 
 
 def value_counts(df: DataFrame, column: str, normalize: bool = True) -> DataFrame:

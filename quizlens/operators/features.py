@@ -265,13 +265,14 @@ ANSWER_KEY = ["user_id", "question_id", "timestamp"]
 def interaction_features(cleaned: DataFrame, with_key: bool = False) -> DataFrame:
     """One feature row per answer, for regression on the answer level.
 
-    ``with_key`` keeps the columns of ``ANSWER_KEY`` as well.
+    ``with_key`` keeps the columns of ``ANSWER_KEY`` as well.  Attempts are numbered before any
+    join: rows that lie by user already would not be spread over days again.
     """
     key = infer_answer_key(cleaned, "first_seen", ["timestamp", "solving_id", "user_id", TIME])
-    marked = mark_correct(cleaned, key)
+    numbered = attempt_order(cleaned.where(F.col(Q).isNotNull() & F.col("user_id").isNotNull()))
+    marked = mark_correct(numbered, key)
     marked = attach_group_means(marked, Q, {"question_success_rate": "is_correct", "avg_time_per_question": TIME})
     marked = attach_group_means(marked, "user_id", {"user_accuracy": "is_correct", "avg_user_time": TIME})
-    marked = attempt_order(marked)
     marked = marked.withColumn(
         "difficulty_proxy", (F.lit(1.0) - F.col("question_success_rate")) * F.col("avg_time_per_question")
     )

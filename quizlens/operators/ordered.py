@@ -4,6 +4,9 @@ A plain ``Window.orderBy`` with no partition sorts every row in a single task.
 operators cut the order into range buckets (minutes of the leading time column, say),
 scan each bucket in its own task, and stitch the buckets together with a small table
 holding one row per bucket: the carried value for fills, the row offset for positions.
+
+Collapsed tables without natural buckets, such as one row per distinct value, are written
+in ranges that Spark balances itself (``in_ranges``), and scanned the same way.
 """
 
 from __future__ import annotations
@@ -14,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quizlens.plans.output import cut
+
 _B0, _B1 = "_bucket_hi", "_bucket_lo"
 
 
@@ -48,6 +53,26 @@ def _keys_equal(keys: Sequence[str]) -> Column:
     return cond
 
 
+def in_ranges(df: DataFrame, *sort: Column | str) -> DataFrame:
+    """Write ``df`` in ranges of similar size along ``sort`` and number them in ``_range``."""
+    return cut(df.repartitionByRange(*sort).withColumn("_range", F.spark_partition_id()))
+
+
+def sum_before(df: DataFrame, weight: str, order: str, name: str, *, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Add the sum of ``weight`` over the group's rows with a smaller ``order`` value.
+
+    Each value occurs once in a group, and group columns hold no nulls.
+    """
+    parts = list(partition_by)
+    rows = in_ranges(df, *parts, order)
+    before = Window.partitionBy(*parts, "_range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*parts).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy(*parts, "_range").agg(F.sum(weight).alias("_total"))
+    offsets = totals.select(*parts, "_range", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
+    local = rows.withColumn("_local", F.coalesce(F.sum(weight).over(before), F.lit(0)))
+    return local.join(offsets, [*parts, "_range"]).select(*df.columns, (F.col("_offset") + F.col("_local")).alias(name))
+
+
 def fill_along(
     df: DataFrame,
     column: str,
@@ -79,8 +104,14 @@ def fill_along(
     rank = F.struct(*[F.col(c) for c in order_by])
     pick = F.min_by if backward else F.max_by
     ends = local.groupBy(_B0, _B1).agg(pick(F.col("_local_fill"), rank).alias("_end"))
-    before = Window.orderBy(*bucket_sort).rowsBetween(Window.unboundedPreceding, -1)
-    carries = ends.select(_B0, _B1, F.last("_end", ignorenulls=True).over(before).alias("_carry"))
+    ends = in_ranges(ends, *bucket_sort)
+    before = Window.partitionBy("_range").orderBy(*bucket_sort).rowsBetween(Window.unboundedPreceding, -1)
+    place = F.when(F.col("_end").isNotNull(), F.struct(_B0, _B1))
+    range_ends = ends.groupBy("_range").agg(pick("_end", place).alias("_last"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    handed_on = range_ends.select("_range", F.last("_last", ignorenulls=True).over(earlier).alias("_handed_on"))
+    carries = ends.withColumn("_near", F.last("_end", ignorenulls=True).over(before)).join(handed_on, "_range").select(
+        _B0, _B1, F.coalesce("_near", "_handed_on").alias("_carry"))
 
     joined = local.alias("l").join(carries.alias("r"), _keys_equal([_B0, _B1]), "left")
     filled = F.coalesce(F.col("l._local_fill"), F.col("r._carry")).cast(df.schema[column].dataType)
