@@ -67,9 +67,9 @@ def pearson_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def _pair_counts(df: DataFrame, a: str, b: str) -> DataFrame:
     return cut(
-        df.select(F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+        df.select(F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"), "n")
         .where(F.col("x").isNotNull() & F.col("y").isNotNull())
-        .groupBy("x", "y").agg(F.count(F.lit(1)).cast("double").alias("c"))
+        .groupBy("x", "y").agg(F.sum("n").cast("double").alias("c"))
     )
 
 
@@ -79,7 +79,7 @@ def _average_ranks(counts: DataFrame, col: str) -> DataFrame:
 
 
 def spearman_pair(df: DataFrame, a: str, b: str) -> DataFrame:
-    """One row, column v: Pearson r of the average ranks of a and b."""
+    """One row, column v: Pearson r of the average ranks of a and b; ``n`` counts equal rows."""
     t = _pair_counts(df, a, b)
     ranked = t.join(_average_ranks(t, "x"), "x").join(_average_ranks(t, "y"), "y")
     n = t.agg(F.sum("c")).scalar()
@@ -94,11 +94,12 @@ def spearman_pair(df: DataFrame, a: str, b: str) -> DataFrame:
 
 def spearman_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     cols = list(cols)
+    df = cut(df.groupBy(*cols).agg(F.count("*").alias("n")))
     return _long_form({p: spearman_pair(df, *p) for p in _pairs(cols)}, cols, "r", _diagonal(df, cols))
 
 
 def kendall_pair(df: DataFrame, a: str, b: str) -> DataFrame:
-    """One row, column v: Kendall tau-b of a and b over rows where both are non-null."""
+    """One row, column v: Kendall tau-b of a and b over rows where both are non-null; ``n`` counts equal rows."""
     t = _pair_counts(df, a, b)
     ys = sum_before(t.select("y", F.lit(1).alias("one")).distinct(), "one", "y", "ry").drop("one")
     t = t.join(ys, "y")
@@ -128,6 +129,7 @@ def kendall_pair(df: DataFrame, a: str, b: str) -> DataFrame:
 
 def kendall_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     cols = list(cols)
+    df = cut(df.groupBy(*cols).agg(F.count("*").alias("n")))
     return _long_form({p: kendall_pair(df, *p) for p in _pairs(cols)}, cols, "tau", _diagonal(df, cols))
 
 

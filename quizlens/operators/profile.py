@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quizlens.functions.stats import approx_quantiles
 from quizlens.operators.ordered import sum_before
 from quizlens.plans.output import cut
 
@@ -78,48 +77,40 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
 
 
-def _quartiles(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """(column, q25, q50, q75), interpolated from the counts of distinct values along their order."""
+def _value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """(column, value, n, before): how often each value occurs, and how many smaller ones there are."""
     cells = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in cols])
     counts = df.select(F.inline(cells)).where("value is not null").groupBy("column", "value").agg(F.count("*").alias("n"))
-    placed = cut(sum_before(counts, "n", "value", "before", partition_by=["column"]))
-    totals = placed.groupBy("column").agg(F.sum("n").alias("total"))
-    found = []
-    for name, share in (("q25", 0.25), ("q50", 0.5), ("q75", 0.75)):
-        place = F.lit(share) * (F.col("total") - 1)
+    return cut(sum_before(counts, "n", "value", "before", partition_by=["column"]))
 
-        def value_at(position: Column) -> Column:
-            return F.max(F.when((F.col("before") <= position) & (position < F.col("before") + F.col("n")), F.col("value")))
 
-        part = place - F.floor(place)
-        low, high = value_at(F.floor(place)), value_at(F.ceil(place))
-        found.append(F.when(low == high, low).otherwise((1 - F.max(part)) * low + F.max(part) * high).alias(name))
-    return placed.join(F.broadcast(totals), "column").groupBy("column").agg(*found)
-
-
-def describe(df: DataFrame, cols: Sequence[str] | None = None, approx: bool = False) -> DataFrame:
+def describe(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles, max per numeric column.
 
-    Quartiles are exact, unlike those of ``DataFrame.summary``; no task holds all distinct
-    values of a column.  ``approx`` takes approximate ones in the same pass as the rest.
+    Quartiles are exact, unlike those of ``DataFrame.summary``.  All figures come from the
+    counts of distinct values, and no task holds all values of a column.
     """
     cols = list(cols or numeric_columns(df))
-    names = ["q25", "q50", "q75"]
-    parts = []
-    for c in cols:
-        x = F.col(c).cast("double")
-        q = approx_quantiles(x, [0.25, 0.5, 0.75])
-        parts.append(
-            F.struct(
-                F.lit(c).alias("column"), F.count(x).alias("count"), F.avg(x).alias("mean"),
-                F.stddev_samp(x).alias("std"), F.min(x).alias("min"),
-                *[q[i].alias(name) for i, name in enumerate(names) if approx], F.max(x).alias("max"),
-            )
-        )
-    found = df.agg(F.array(*parts).alias("_d")).select(F.inline("_d"))
-    if not approx:
-        found = found.join(_quartiles(df, cols), "column", "left")
-    return found.select("column", "count", "mean", "std", "min", *names, "max")
+    values = _value_counts(df, cols)
+    n, value, total = F.col("n"), F.col("value"), F.col("total")
+    whole = values.groupBy("column").agg(F.sum("n").alias("total"), (F.sum(n * value) / F.sum("n")).alias("average"))
+
+    def value_at(position: Column) -> Column:
+        return F.max(F.when((F.col("before") <= position) & (position < F.col("before") + n), value))
+
+    def interpolated(share: float) -> Column:
+        place = F.lit(share) * (total - 1)
+        low, high, part = value_at(F.floor(place)), value_at(F.ceil(place)), F.max(place - F.floor(place))
+        return F.when(low == high, low).otherwise((1 - part) * low + part * high)
+
+    found = values.join(F.broadcast(whole), "column").groupBy("column").agg(
+        F.max(total).alias("count"), F.max("average").alias("mean"),
+        F.sqrt(F.try_divide(F.sum(n * (value - F.col("average")) ** 2), F.max(total) - 1)).alias("std"),
+        F.min("value").alias("min"), interpolated(0.25).alias("q25"), interpolated(0.5).alias("q50"),
+        interpolated(0.75).alias("q75"), F.max("value").alias("max"),
+    )
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column string")
+    return names.join(found, "column", "left").fillna(0, "count")
 
 
 def column_roles(df: DataFrame, max_distinct: int = 20) -> DataFrame:
