@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quizlens.operators import features as FE
 from quizlens.operators import training as TR
-from quizlens.plans import cleaning, eda, modeling, output, scoring, uploads
+from quizlens.plans import cleaning, eda, modeling, output, profiling, scoring, uploads
 from quizlens.sources.files import read_log_file
 from quizlens.sources.tables import read_table
 
@@ -151,3 +151,43 @@ def test_grid_has_a_row_for_every_configuration(spark, small_dir, tmp_path, monk
         r = rows[c["config_id"]]
         assert r.model == c["model"] and r.test_rows == math.ceil(round(c["test_size"] * (r.train_rows + r.test_rows), 9))
         assert 0 <= r.accuracy <= 1 and (r.cv_mean is None) == (c["cv_folds"] is None)
+
+
+def _rank_error(values, found, share):
+    """How far ``share`` * n lies from the positions that ``found`` may take in the sorted values."""
+    values = np.sort(values)
+    low, high = np.searchsorted(values, found, "left") + 1, np.searchsorted(values, found, "right")
+    assert low <= high
+    return max(low - share * len(values), share * len(values) - high, 0)
+
+
+def test_approximate_quantiles_stay_within_their_rank_error(spark, small_dir):
+    log = eda.strict_log(spark, small_dir).select("question_id", "elapsed_time_seconds").toPandas()
+    times = log.elapsed_time_seconds.dropna()
+    for r in eda.approx_time_quantiles(spark, small_dir).collect():
+        assert r.n == len(times) and _rank_error(times, r.value, r.prob) <= 0.001 * len(times) + 1
+    found = {r.question_id: r for r in eda.approx_question_median_time(spark, small_dir).collect()}
+    assert set(found) == set(log.question_id)
+    for question, rows in log.groupby("question_id"):
+        assert found[question].attempts == len(rows)
+        assert _rank_error(rows.elapsed_time_seconds, found[question].approx_median, 0.5) <= 0.01 * len(rows) + 1
+
+
+def test_approximate_distinct_counts_are_close(spark, small_dir):
+    exact = read_table(spark, small_dir, "answer_log").toPandas().nunique()
+    found = {r.column: r.approx_distinct for r in profiling.approx_column_profile(spark, small_dir).collect()}
+    assert set(found) == set(exact.index)
+    assert all(abs(found[c] - n) <= max(0.05 * n, 1) for c, n in exact.items())
+
+
+def test_importances_rank_all_features(spark, small_dir):
+    rows = modeling.feature_importance(spark, small_dir).orderBy("rank").collect()
+    assert {r.feature for r in rows} == set(modeling.SCRIPT_FEATURES) and [r["rank"] for r in rows] == list(range(1, 7))
+    assert sum(r.importance for r in rows) == pytest.approx(1.0)
+    assert [r.importance for r in rows] == sorted((r.importance for r in rows), reverse=True)
+
+
+def test_regressors_beat_the_mean(spark, small_dir, tmp_path):
+    rows = {r.model: r for r in modeling.train_regressors(spark, small_dir, str(tmp_path)).collect()}
+    assert set(rows) == {"linear", "random_forest", "gradient_boosting"}
+    assert all(r.mae <= r.rmse for r in rows.values()) and rows["random_forest"].r2 > 0 and rows["gradient_boosting"].r2 > 0
