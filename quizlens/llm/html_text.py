@@ -11,6 +11,7 @@ forms or comments by their tag, role, class or id never give lines.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -33,6 +34,21 @@ ASIDE_NAMES = set(
     "disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted promotion related search share "
     "sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Start tags that end an open element whose end tag may be left out: which elements, and the
+# elements around them beyond which none is looked for.
+_LISTS = (BLOCKS | ASIDE) - {"address", "div", "p"}
+_GROUPS = {"tbody", "tfoot", "thead"}
+ENDS = {
+    "li": ({"li"}, _LISTS), "dt": ({"dt", "dd"}, _LISTS), "dd": ({"dt", "dd"}, _LISTS),
+    "option": ({"option"}, {"datalist", "optgroup", "select"}), "optgroup": ({"optgroup"}, {"select"}),
+    "td": ({"td", "th"}, {"table", "tr"}), "th": ({"td", "th"}, {"table", "tr"}), "tr": ({"tr"}, {"table"}),
+    **dict.fromkeys(_GROUPS, (_GROUPS, {"table"})),
+}
+# Start tags that end an open paragraph, and the elements that keep one outside open.
+AFTER_PARAGRAPH = (BLOCKS | {"aside", "footer", "form", "header", "menu", "nav"}) - _GROUPS - {"body", "caption", "html", "td", "th", "tr"}
+AROUND_PARAGRAPH = {"button", "caption", "object", "svg", "table", "td", "template", "th"}
+# What a page's head may hold; anything else ends it.
+IN_HEAD = set("base link meta noscript script style template title".split())
 SPREAD = 1.0
 
 
@@ -42,6 +58,7 @@ class PageLines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, bool]] = []  # tag, region, whether it is aside
+        self.count: Counter[str] = Counter()  # open elements by tag
         self.lines: list[tuple[str, int, int]] = []
         self.text: list[str] = []
         self.tags = self.regions = 0
@@ -53,13 +70,32 @@ class PageLines(HTMLParser):
 
     def _is_aside(self, tag: str, attributes: list[tuple[str, str | None]]) -> bool:
         if tag in ASIDE:
-            return not (tag == "header" and any(t in ("article", "main") for t, _, _ in self.open))
+            return not (tag == "header" and (self.count["article"] or self.count["main"]))
         if tag in ("html", "body", "article", "main"):
             return False
         names = " ".join(value or "" for name, value in attributes if name in ("class", "id", "role"))
         return not ASIDE_NAMES.isdisjoint(re.split(r"[\s_-]+", names.lower())) or any(name == "hidden" for name, _ in attributes)
 
+    def _end_element(self, tags: set[str], within: set[str] = frozenset()) -> None:
+        """End the innermost open element of these tags, unless one of ``within`` lies around it first."""
+        if not any(self.count[tag] for tag in tags):
+            return
+        for at in range(len(self.open) - 1, -1, -1):
+            if self.open[at][0] in tags:
+                self._end_line()
+                self.count.subtract(tag for tag, _, _ in self.open[at:])
+                del self.open[at:]
+                return
+            if self.open[at][0] in within:
+                return
+
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
+        if self.open and self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self._end_element({"head"})
+        if tag in ENDS:
+            self._end_element(*ENDS[tag])
+        if tag in AFTER_PARAGRAPH:
+            self._end_element({"p"}, AROUND_PARAGRAPH)
         inside = self.open[-1][2] if self.open else False
         if tag == "br":
             self.text.append(" ")
@@ -75,9 +111,8 @@ class PageLines(HTMLParser):
             if tag in REGIONS:
                 self.regions += 1
                 region = self.regions
-            if tag == "p" and self.open and self.open[-1][0] == "p":
-                self.open.pop()
             self.open.append((tag, region, aside))
+            self.count[tag] += 1
 
     def handle_startendtag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attributes)
@@ -85,11 +120,7 @@ class PageLines(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        for at in range(len(self.open) - 1, max(-1, len(self.open) - 64), -1):
-            if self.open[at][0] == tag:
-                self._end_line()
-                del self.open[at:]
-                return
+        self._end_element({tag})
 
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][2]):

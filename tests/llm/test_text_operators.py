@@ -192,3 +192,12 @@ def test_page_text(spark):
     rows = spark.createDataFrame([(1, "u", page), (2, None, None), (3, "v", ""), (4, "w", "<p>only</p"), (5, "x", "<<<>>&#0;")], "page_id long, url string, html string")
     found = {r.page_id: r for r in html_text.extract_text(rows).collect()}
     assert len(found) == 5 and found[1].n_chars == len(found[1].text) and found[2].text == found[3].text == "" and found[4].text == "only"
+
+
+@pytest.mark.parametrize("menu", [
+    "<form><select>" + "<option>Country" * 300 + "</select></form>", "<nav><ul>" + "<li><a>Page</a>" * 300 + "</ul></nav>",
+    "<nav>" + "<span>Page" * 300 + "</nav>", "<ul><li class=ad>Buy<li>", "<table><tr><td class=ad>Buy<td>", "<dl><dt class=ad>Buy<dd>", "<p class=ad>Buy",
+])
+def test_page_text_after_elements_left_open(menu):
+    long = " ".join(["A long paragraph of the article with many words."] * 4)
+    assert html_text.main_text(f"<head><title>T</title><body>{menu}<div><p>{long}</p><p>{long}</p></div>") == f"{long} {long}"
