@@ -2,9 +2,10 @@
 
 The standard library's streaming parser turns a page into lines, one for each block-level
 element, and each line has a ratio of text to tags.  The ratios are smoothed with a
-Gaussian and split into two clusters; lines in the upper one are content.  A page region (the
-nearest article, section or the like) is kept whole when its share of content is at least
-half of the best region's, so a short paragraph of an article is not lost.  Elements that are navigation, adverts, notices,
+Gaussian and split into two clusters; lines in the upper one are content.  An article or main
+element that holds content is kept whole, with its short paragraphs, sections and table cells.
+So is, for content outside of these, the nearest element around all of it, unless its share of
+content is below half of the articles' best.  Elements that are navigation, adverts, notices,
 forms or comments by their tag, role, class or id never give lines.
 """
 
@@ -23,8 +24,8 @@ from quizlens.llm.tables import read_text_table
 
 # Elements that start a new line of text.
 BLOCKS = set("address article blockquote body caption center dd details dialog div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split())
-# Elements whose lines belong together.
-REGIONS = {"article", "main", "section", "div", "body", "td"}
+# Elements that may hold a whole text.
+CONTAINERS = {"article", "main", "section", "div", "body", "td"}
 # Elements that never hold main text.
 ASIDE = set("aside button dialog footer form head header iframe menu nav noscript object script select style svg template textarea title".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -53,15 +54,20 @@ SPREAD = 1.0
 
 
 class PageLines(HTMLParser):
-    """Collects (text, tags, region) for each line of a page."""
+    """Collects (text, tags, container) for each line of a page.
+
+    ``containers`` has the next outer container of each, itself for the page (0), and the
+    outermost article or main element it is in, else 0.  Outer ones come first.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = []  # tag, region, whether it is aside
+        self.open: list[tuple[str, int, bool]] = []  # tag, container, whether it is aside
         self.count: Counter[str] = Counter()  # open elements by tag
         self.lines: list[tuple[str, int, int]] = []
         self.text: list[str] = []
-        self.tags = self.regions = 0
+        self.containers = [(0, 0)]
+        self.tags = 0
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self.text).split()):
@@ -107,11 +113,12 @@ class PageLines(HTMLParser):
             self._end_line()
         self.tags += not aside
         if tag in BLOCKS or aside:
-            region = self.open[-1][1] if self.open else 0
-            if tag in REGIONS:
-                self.regions += 1
-                region = self.regions
-            self.open.append((tag, region, aside))
+            container = self.open[-1][1] if self.open else 0
+            if tag in CONTAINERS and not aside:
+                own = len(self.containers)
+                self.containers.append((container, self.containers[container][1] or (own if tag in ("article", "main") else 0)))
+                container = own
+            self.open.append((tag, container, aside))
             self.count[tag] += 1
 
     def handle_startendtag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
@@ -151,6 +158,27 @@ def threshold(values: np.ndarray) -> float:
     return (low + high) / 2
 
 
+def regions(places: np.ndarray, content: np.ndarray, containers: list[tuple[int, int]]) -> np.ndarray:
+    """The region of each line: its article or main element, 0 around all other content, -1 outside.
+
+    A container with a single line says nothing about the lines that belong to it, so the
+    next one around it counts.
+    """
+    outer, articles = np.array(containers).T
+    region = articles[places]
+    other = region == 0
+    lines = np.bincount(places[other], minlength=len(outer))
+    found = np.bincount(places[other & content], minlength=len(outer))
+    for own in range(len(outer) - 1, 0, -1):
+        lines[outer[own]] += lines[own]
+        found[outer[own]] += found[own]
+    around = np.flatnonzero((found == found[0]) & (lines > 1)).max(initial=0)
+    inside = np.arange(len(outer)) == around
+    for own in range(around + 1, len(outer)):
+        inside[own] = inside[outer[own]]
+    return np.where(other & ~inside[places], -1, region)
+
+
 def main_text(html: str) -> str:
     """The main text of one page: its lines in page order, joined by one space."""
     last = html.rfind("<")
@@ -161,13 +189,14 @@ def main_text(html: str) -> str:
     page.close()
     if not page.lines:
         return ""
-    texts, tags, regions = zip(*page.lines)
+    texts, tags, places = zip(*page.lines)
     lengths = np.array([len(t) for t in texts], float)
     ratios = smoothed(np.log1p(lengths / np.maximum(tags, 1)))
     content = ratios >= threshold(ratios)
-    _, region = np.unique(regions, return_inverse=True)
+    names, region = np.unique(regions(np.array(places), content, page.containers), return_inverse=True)
     share = np.bincount(region, lengths * content) / np.bincount(region, lengths)
-    return " ".join(text for text, keep in zip(texts, share[region] >= share.max() / 2) if keep)
+    kept = (share > 0) & ((names > 0) | (share >= share.max() / 2))
+    return " ".join(text for text, keep in zip(texts, kept[region]) if keep)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

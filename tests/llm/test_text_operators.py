@@ -201,3 +201,12 @@ def test_page_text(spark):
 def test_page_text_after_elements_left_open(menu):
     long = " ".join(["A long paragraph of the article with many words."] * 4)
     assert html_text.main_text(f"<head><title>T</title><body>{menu}<div><p>{long}</p><p>{long}</p></div>") == f"{long} {long}"
+
+
+@pytest.mark.parametrize("around", ["article", "main", "div"])
+def test_page_text_keeps_short_parts(around):
+    long = " ".join(["A long paragraph of the article with many words."] * 10)
+    cells = "".join(f"<tr><td>cell{i}</td><td>unit{i}</td></tr>" for i in range(3))
+    parts = f"<p>{long}</p><table>{cells}</table><div><p>{long}</p></div><div><p>Short.</p></div><section><h2>Note</h2><p>Brief.</p></section><p>{long}</p>"
+    page = f"<body><div><a href=/>Home</a></div><div><a href=/a>About</a></div><div><a href=/b>Help</a></div><{around}>{parts}</{around}></body>"
+    assert html_text.main_text(page) == f"{long} cell0 unit0 cell1 unit1 cell2 unit2 {long} Short. Note Brief. {long}"
