@@ -1,10 +1,10 @@
 """Licence notices in documents, by an exact set-similarity join.
 
-A notice template is a set of words, and so is each line of a text.  A line matches when it
-holds ``CONTAINMENT`` of a template's words.  Words are ordered by how often lines hold
-them, rarest first; a line that holds k of n words must hold one of the n - k + 1 rarest,
-so only those prefixes are joined.  Lines that are too short, and pairs whose remaining
-words after the first common one cannot suffice, are dropped before the sets are compared.
+A notice template is a set of words, and so is each block of a text: a line, alone and with
+as many of the words after it as the longest notice has, so that wrapped notices are found.
+A block matches when it holds ``CONTAINMENT`` of a template's words.  Words are ordered by
+how often lines hold them, rarest first; a block that holds k of n words must hold one of the
+n - k + 1 rarest, so only those prefixes are joined, and only texts with one are cut into blocks.
 
 Besides, the places of a few fixed phrases are counted in every whole text.
 """
@@ -40,41 +40,66 @@ NOTICES = [
     ("reserved", "copyright, all rights reserved"),
 ]
 
+# Words that lead up to a licence's name and do not tell which one it is.
+LEADING = "a available dedicated distributed is licensed of project released subject terms the this to under".split()
+
 
 def notice_templates(spark: SparkSession, notices: list[tuple[str, str]]) -> DataFrame:
-    """(template, label, least, words): the set of each notice and how many of its words must match."""
+    """(template, label, length, least, words): the set of each notice and how many of its words must match."""
     rows = spark.createDataFrame([(i, *notice) for i, notice in enumerate(notices)], "template int, label string, text string")
-    words = F.array_distinct(word_array(lower_ascii(F.col("text"))))
-    return rows.select("template", "label", words.alias("words")).withColumn("least", F.ceil(F.size("words") * CONTAINMENT - 1e-9).cast("int"))
+    words = word_array(lower_ascii(F.col("text")))
+    return rows.select("template", "label", F.size(words).alias("length"), F.array_distinct(words).alias("words")).withColumn("least", F.ceil(F.size("words") * CONTAINMENT - 1e-9).cast("int"))
+
+
+def text_blocks(docs: DataFrame, vocabulary: list[str], reach: int) -> DataFrame:
+    """(key, held): the words of ``vocabulary`` in each line, and in each line with the ``reach`` words after it."""
+    lines = F.filter(F.transform(F.split(lower_ascii(F.col("text")), "\n"), word_array), lambda words: F.size(words) > 0)
+    # a row of its own keeps the lines from being split again for each block
+    whole = docs.select("key", F.explode(F.array(lines)).alias("lines"))
+    held = lambda words: F.array_sort(F.array_intersect(words, F.lit(vocabulary)))
+
+    def blocks(words: Column, at: Column) -> Column:
+        after = F.transform(F.slice("lines", at + 2, F.lit(reach)), lambda line: F.slice(line, 1, reach))
+        return F.array(held(words), held(F.concat(words, F.slice(F.flatten(after), 1, reach))))
+
+    return whole.select("key", F.explode(F.flatten(F.transform("lines", blocks))).alias("held")).distinct()
 
 
-def matching_lines(docs: DataFrame, templates: DataFrame) -> DataFrame:
-    """(key, line, label, match) of all lines that hold enough of a template's words.
+def matching_notices(docs: DataFrame, templates: DataFrame) -> DataFrame:
+    """(key, label, containment) of the notices in each block of a text.
 
-    ``match`` has the containment and the number of words of the label's closest template.
+    Of two notices in a block, one is left out when the other holds all its words besides
+    ``LEADING`` and more, or the same ones and is closer to its template.
     """
     vocabulary = cut(templates.select(F.explode("words").alias("term")).distinct())
-    lines = docs.select(row_key().alias("key"), F.posexplode(F.split(lower_ascii(F.col("text")), "\n")).alias("line", "text"))
-    words = lines.select("key", "line", F.array_distinct(word_array(F.col("text"))).alias("words"))
-    held = cut(words.select("key", "line", F.size("words").alias("size"), F.explode("words").alias("term")).join(F.broadcast(vocabulary), "term"))
-
-    frequency = vocabulary.join(held.groupBy("term").agg(F.count("*").alias("lines")), "term", "left")
-    order = F.array_sort(F.collect_list(F.struct(F.coalesce("lines", F.lit(0)).alias("lines"), "term")))
-    order = cut(frequency.agg(order.alias("o")).select(F.posexplode("o").alias("rank", "o")).select("rank", "o.term"))
-    ranked = templates.select("template", "label", "least", F.explode("words").alias("term")).join(F.broadcast(order), "term")
-    ranked = ranked.groupBy("template", "label", "least").agg(F.array_sort(F.collect_set("rank")).alias("wanted"))
-    prefix = F.slice("wanted", F.lit(1), F.size("wanted") - F.col("least") + 1)
-    prefixes = cut(ranked.select("*", F.posexplode(prefix).alias("at", "rank")))
-
-    rare = held.join(F.broadcast(order), "term")
-    near = cut(rare.join(F.broadcast(prefixes.select("rank").distinct()), "rank", "left_semi").select("key", "line").distinct())
-    blocks = rare.join(broadcast_if_small(near), ["key", "line"], "left_semi").groupBy("key", "line", "size").agg(F.array_sort(F.collect_set("rank")).alias("held"))
-    pairs = blocks.select("*", F.posexplode("held").alias("place", "rank")).join(F.broadcast(prefixes), "rank")
-    rest = 1 + F.least(F.size("wanted") - F.col("at") - 1, F.size("held") - F.col("place") - 1)
-    shared = F.size(F.array_intersect("held", "wanted"))
-    # the first common word decides: it leaves the most words to come
-    pairs = pairs.where((F.col("size") >= F.col("least")) & (rest >= F.col("least")) & (shared >= F.col("least")))
-    return pairs.groupBy("key", "line", "label").agg(F.max(F.struct((shared / F.size("wanted")).alias("containment"), F.size("wanted").alias("words"))).alias("match"))
+    docs = docs.select(row_key().alias("key"), "text")
+    lines = docs.select("key", F.explode(F.split(lower_ascii(F.col("text")), "\n")).alias("text"))
+    words = lines.select("key", F.explode(F.array_distinct(word_array(F.col("text")))).alias("term"))
+    lines = cut(words.join(F.broadcast(vocabulary), "term").groupBy("key", "term").agg(F.count("*").alias("lines")))
+
+    frequency = vocabulary.join(lines.groupBy("term").agg(F.sum("lines").alias("lines")), "term", "left")
+    rarity = F.array_sort(F.collect_list(F.struct(F.coalesce("lines", F.lit(0)).alias("lines"), "term")))
+    ranked = templates.select("template", "label", "least", "words", F.explode("words").alias("term")).join(F.broadcast(frequency), "term")
+    ranked = ranked.groupBy("template", "label", "least", "words").agg(rarity.alias("by"))
+    prefix = F.slice("by.term", F.lit(1), F.size("by") - F.col("least") + 1)
+    prefixes = cut(ranked.select("template", "label", "least", "words", F.explode(prefix).alias("term")))
+
+    near = cut(lines.join(F.broadcast(prefixes.select("term").distinct()), "term", "left_semi").select("key").distinct())
+    reach = templates.agg(F.max("length")).first()[0] or 1
+    blocks = text_blocks(docs.join(broadcast_if_small(near), "key", "left_semi"), [r.term for r in vocabulary.collect()], reach)
+    pairs = blocks.select("*", F.explode("held").alias("term")).join(F.broadcast(prefixes), "term")
+    shared = F.array_intersect("held", "words")
+    pairs = pairs.where((F.size("held") >= F.col("least")) & (F.size(shared) >= F.col("least")))
+    match = F.struct((F.size(shared) / F.size("words")).alias("containment"), F.size("words").alias("words"), "label")
+    names = F.array_except(shared, F.lit(LEADING))
+    found = pairs.groupBy("key", "held").agg(F.collect_set(F.struct(names.alias("names"), match.alias("match"))).alias("found"))
+
+    def covers(b: Column, a: Column) -> Column:
+        more = F.size(b["names"]) > F.size(a["names"])
+        return (F.size(F.array_except(a["names"], b["names"])) == 0) & (more | (F.size(b["names"]) == F.size(a["names"])) & (b["match"] > a["match"]))
+
+    kept = F.filter("found", lambda a: ~F.exists("found", lambda b: covers(b, a)))
+    return found.select("key", F.explode(kept).alias("own")).select("key", "own.match.label", "own.match.containment")
 
 
 def _gaps(text: Column) -> Column:
@@ -110,14 +135,11 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) ->
 
     Returns doc_id, n_words, n_base (places of ``PHRASES``), first_word and last_word (the
     smallest and largest word number at which one starts, else null), base_labels, labels
-    (with that of each line's closest notice, the longer one on a tie; both distinct, sorted,
-    joined by commas) and score: 1
-    with a phrase, else the best containment of a notice, else 0.  A-Z count as a-z, and a
+    (with those of all notices; both distinct, sorted, joined by commas) and score: 1 with a phrase, else the best containment of a notice, else 0.  A-Z count as a-z, and a
     null text is empty.  Repeated rows are kept and get the same findings.
     """
     templates = cut(notice_templates(docs.sparkSession, notices))
-    lines = matching_lines(docs, templates).groupBy("key", "line").agg(F.max_by("label", F.struct("match", "label")).alias("label"), F.max("match.containment").alias("best"))
-    notices_found = lines.groupBy("key").agg(F.collect_set("label").alias("more"), F.max("best").alias("best"))
+    notices_found = matching_notices(docs, templates).groupBy("key").agg(F.collect_set("label").alias("more"), F.max("containment").alias("best"))
     every = phrase_places(docs).join(notices_found, "key", "left")
     joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
     none = F.array().cast("array<string>")

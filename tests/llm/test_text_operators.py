@@ -119,6 +119,17 @@ def test_licence_phrases_and_notices(spark):
     assert found[6][5:] == found[7][5:] == ("", 0.0)
 
 
+def test_all_licence_notices_of_a_text(spark):
+    rows = {
+        "Released under the MIT License. Licensed under the Apache License, Version 2.0.": "apache-2.0,mit",
+        "x\n * Licensed under the Apache License,\n * Version 2.0\ny": "apache-2.0", "licensed\nunder\nthe Apache\n\nLicense\nVersion\n2.0": "apache-2.0",
+        "Released under the Apache License, Version 2.0": "apache-2.0", "distributed under the MIT License": "mit",
+        "licensed under CC BY-SA 4.0": "cc-by,cc-by-sa", "licensed under the GNU Lesser General Public License, version 3": "gpl,lgpl",
+    }
+    found = scan_licenses(texts(spark, enumerate(rows))).collect()
+    assert {list(rows)[r.doc_id]: r.labels for r in found} == rows
+
+
 def test_model_probabilities_add_up_to_one(spark):
     known = ["a b a c", "b a b", "a a c d", None]
     model = ngram_model.train(texts(spark, enumerate(known)))
