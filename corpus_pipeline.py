@@ -6,12 +6,13 @@ the columns of ``documents``, and each works on what the one before it has kept.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quizlens.llm.byte_bpe import encode_texts, read_vocabulary
 from quizlens.llm.contamination import find_contamination
-from quizlens.llm.language_id import UNKNOWN, language_prototypes, predict_language
+from quizlens.llm.language_id import DIMENSIONS, UNKNOWN, language_prototypes, predict_language
 from quizlens.llm.near_duplicates import near_duplicate_groups
 from quizlens.llm.quality import learn_quality, score_quality
 from quizlens.llm.tables import read_documents, read_text_table
@@ -19,8 +20,12 @@ from quizlens.plans.output import cut
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: those without text or letters."""
-    found = predict_language(docs, language_prototypes(docs))
+    """Drop documents in which no language can be told: those without text or letters.
+
+    Where no document names its language, all texts with a letter count as one language.
+    """
+    prototypes = language_prototypes(docs) or {"any": np.ones(DIMENSIONS)}
+    found = predict_language(docs, prototypes)
     return found.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 
 

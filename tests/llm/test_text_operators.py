@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from quizlens.llm import byte_bpe, html_text, ngram_model
 from quizlens.llm.contamination import find_contamination
 from quizlens.llm.exact_search import nearest_vectors
@@ -163,6 +164,13 @@ def test_languages_and_quality_on_held_out_texts(spark):
     assert {r.score for r in score_quality(judged, learn_quality(judged, labels.limit(0))).collect()} == {0.5}
 
 
+def test_documents_stay_where_no_language_is_named(spark):
+    rows = [(1, "a clean text", None), (2, "ein Text", None), (3, None, None), (4, "12 !?", None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
 def test_byte_bpe_matches_a_regular_expression_tokenizer(spark):
     tiktoken = pytest.importorskip("tiktoken")
     vocabulary = byte_bpe.read_vocabulary()
