@@ -62,18 +62,31 @@ def find_windows(index: DataFrame, words: DataFrame, windows: DataFrame, frequen
 
 
 def find_near(index: DataFrame, words: DataFrame, frequency: DataFrame) -> DataFrame:
-    """(key, item_id) where an item's rarest words stand close together, in any order.
+    """(key, item_id, start, length) where an item's rarest words stand close together, in any order.
 
-    The ``NEAR_WORDS`` rarest words of the item must meet in one of two overlapping rows of
-    cells twice as long as the item: all that lie within its length do.
+    The ``NEAR_WORDS`` rarest words of the item must meet within as many words as it has; an
+    item with one that no document holds has no match.  Each match is as short as it can be.
+    Candidates come from two overlapping rows of cells twice as long as the item.
     """
-    rank = F.row_number().over(Window.partitionBy("item_id").orderBy("places", "term"))
-    terms = words.select("item_id", "n", "term").distinct().join(frequency, "term").withColumn("rank", rank).where(F.col("rank") <= NEAR_WORDS)
-    terms = cut(terms.withColumn("wanted", F.count("*").over(Window.partitionBy("item_id"))).drop("places", "rank"))
+    own = Window.partitionBy("item_id", "n")
+    places = F.coalesce("places", F.lit(0))
+    terms = words.select("item_id", "n", "term").distinct().join(frequency, "term", "left").withColumn("places", places)
+    terms = terms.withColumn("rank", F.row_number().over(own.orderBy("places", "term"))).where(F.col("rank") <= NEAR_WORDS)
+    terms = terms.withColumn("wanted", F.count("*").over(own)).withColumn("fewest", F.min("places").over(own))
+    terms = cut(terms.where("fewest > 0").select("item_id", "n", "term", "wanted"))
     cells = F.array(F.floor(F.col("position") / (2 * F.col("n"))) * 2, F.floor((F.col("position") + F.col("n")) / (2 * F.col("n"))) * 2 + 1)
-    places = index.join(broadcast_if_small(terms), "term").select("key", "item_id", "wanted", "term", F.explode(cells).alias("cell"))
-    met = places.distinct().groupBy("key", "item_id", "cell", "wanted").agg(F.count("*").alias("met"))
-    return met.where("met = wanted").select("key", "item_id").distinct()
+    held = index.join(broadcast_if_small(terms), "term").select("key", "item_id", "n", "wanted", "term", "position", F.explode(cells).alias("cell"))
+    met = held.groupBy("key", "item_id", "n", "wanted", "cell").agg(F.array_sort(F.collect_set(F.struct("position", "term"))).alias("met"))
+    met = met.where(F.size(F.array_distinct("met.term")) == F.col("wanted"))
+
+    near = met.select("key", "item_id", "n", "wanted", "met", F.explode("met.position").alias("start"))
+    within = F.filter("met", lambda m: (m["position"] >= F.col("start")) & (m["position"] < F.col("start") + F.col("n")))
+    near = near.withColumn("within", within).where(F.size(F.array_distinct("within.term")) == F.col("wanted"))
+    last = F.array_position("within.term", F.element_at(F.array_distinct("within.term"), -1)).cast("int")
+    near = near.withColumn("within", F.slice("within", F.lit(1), last))
+    shortest = F.size(F.filter("within.term", lambda term: term == F.col("within.term")[0])) == 1
+    length = F.element_at("within.position", -1) - F.col("start") + 1
+    return near.where(shortest).select("key", "item_id", "start", length.alias("length")).distinct()
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -81,7 +94,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Takes documents (doc_id, text) and items (item_id, text); A-Z count as a-z.  Returns a
     row per document: doc_id, n_words, n_hit (words inside any window found), n_items,
-    items_sha256 (of the sorted item ids joined by commas), contaminated and n_near_items.
+    items_sha256 (of the sorted item ids joined by commas), contaminated, n_near_items and
+    near_matches (item_id, start, length), the places where an item's rarest words meet.
     A null or empty text has no words.  Repeated documents get the same findings, repeated
     items count once, and items without item_id are left out.
     """
@@ -97,13 +111,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     hits = spans.groupBy("key").agg(F.sum(F.greatest(end - F.greatest("start", F.coalesce("covered", "start")), F.lit(0))).alias("n_hit"))
     ids = F.array_sort(F.collect_set(F.col("item_id").cast("string")))
     items = exact.groupBy("key").agg(ids.alias("ids")).select("key", F.size("ids").alias("n_items"), F.array_join("ids", ",").alias("ids"))
-    near = near.groupBy("key").agg(F.count("*").alias("n_near_items"))
+    near = near.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("item_id", "start", "length"))).alias("near_matches"))
+    near = near.withColumn("n_near_items", F.size(F.array_distinct("near_matches.item_id")))
     found = near.join(hits, "key", "full").join(items, "key", "full")
     counted = docs.select("doc_id", row_key().alias("key"), F.coalesce(F.size(word_array(lower_ascii(F.coalesce("text", F.lit(""))))), F.lit(0)).cast("long").alias("n_words"))
     number = lambda name: F.coalesce(F.col(name), F.lit(0)).cast("long").alias(name)
     return counted.join(found, "key", "left").select(
         "doc_id", "n_words", number("n_hit"), number("n_items"), F.sha2(F.coalesce("ids", F.lit("")).cast("binary"), 256).alias("items_sha256"),
         (F.coalesce("n_hit", F.lit(0)) > 0).alias("contaminated"), number("n_near_items"),
+        F.coalesce("near_matches", F.array().cast("array<struct<item_id: bigint, start: int, length: int>>")).alias("near_matches"),
     )
 
 

@@ -106,6 +106,13 @@ def test_contamination_matches_brute_force(spark):
     assert all(r.n_near_items >= 0 for r in found)
 
 
+def test_near_items_are_exact(spark):
+    items = spark.createDataFrame([(1, "red fox dog"), (2, "red fox unicorn"), (3, "cat")], "item_id long, text string")
+    docs = [(1, "a dog red fox a"), (2, "dog a red fox"), (3, "red fox"), (4, "fox red fox dog red cat"), (5, None)]
+    found = {r.doc_id: (r.n_near_items, [tuple(m) for m in r.near_matches]) for r in find_contamination(texts(spark, docs), items).collect()}
+    assert found == {1: (1, [(1, 1, 3)]), 2: (0, []), 3: (0, []), 4: (2, [(1, 1, 3), (1, 2, 3), (3, 5, 1)]), 5: (0, [])}
+
+
 def test_licence_phrases_and_notices(spark):
     rows = [
         (1, "Intro\nReleased under the MIT License.\nmore"), (2, "all rights reserved all rights reserved"), (3, "CC-BY cc by"),
