@@ -36,7 +36,7 @@ END, START = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 SPREAD = 0xD1342543DE82EF95
 UNSPREAD = np.uint64(pow(SPREAD, -1, 1 << 64))
 CHUNK_TOKENS = 3_000_000
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 16 << 20
 
 
 def _tokens(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -69,7 +69,7 @@ def _add_up(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarra
     order = np.argsort(keys)
     keys = keys[order]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    return keys[first], np.add.reduceat(values[order], first, axis=0)
+    return keys[first], np.add.reduceat(values[order], first, axis=0, dtype=np.int64)
 
 
 def _send(keys: np.ndarray, values: np.ndarray, bits: int) -> pa.RecordBatch:
@@ -95,12 +95,25 @@ def _count(docs: DataFrame, bits: int, in_pairs: bool) -> DataFrame:
         if held:
             yield _send(*np.unique(np.concatenate(held), return_counts=True), bits)
 
-    return docs.select("text").mapInArrow(run, "shard long, keys binary, counts binary")
+    # a row without keys for each shard, so that every shard is stored and a missing file is an error
+    shards = docs.sparkSession.range(1 << bits).select("id", F.lit(b""), F.lit(b""))
+    return docs.select("text").mapInArrow(run, "shard long, keys binary, counts binary").union(shards)
+
+
+def _word_facts(keys: np.ndarray, columns: dict[int, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct words and their five statistics, summed a column at a time; other columns are zero."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
+    facts = np.zeros((len(first), 5), np.uint32)
+    for column, ones in columns.items():
+        facts[:, column] = np.add.reduceat(ones[order], first, dtype=np.uint32) if len(first) else 0
+    return keys[first], facts
 
 
 def _gather(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     read = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
-    return read("keys", np.uint64), read("counts", np.uint32).reshape(-1, width).astype(np.int64)
+    return read("keys", np.uint64), read("counts", np.uint32).reshape(-1, width)
 
 
 def _store(folder: str, name: str, **arrays: np.ndarray) -> None:
@@ -147,15 +160,13 @@ def train(docs: DataFrame) -> Model:
         """Store a shard's pairs; send on what they say of each word."""
         keys, counts = _add_up(*_gather(table, 1))
         counts = counts[:, 0]
-        _store(folder, f"pairs-{table['shard'][0].as_py()}", keys=keys, counts=counts.astype(np.uint32))
-        pairs = keys * UNSPREAD
-        contexts, continued = pairs >> np.uint64(32) << np.uint64(32), pairs << np.uint64(32)
-        facts = np.zeros((2 * len(keys), 5), np.int64)
-        facts[np.arange(len(keys)), np.minimum(counts, 3)] = 1
-        facts[len(keys) :, 4] = 1
-        sent = _send(*_add_up(np.concatenate([contexts, continued]), facts), bits)
-        totals = pa.RecordBatch.from_arrays([pa.array([-1]), pa.array([b""]), pa.array([np.array(_counts_of_counts(counts), np.int64).tobytes()])], sent.schema.names)
-        return pa.Table.from_batches([sent, totals])
+        _store(folder, f"pairs-{table['shard'][0].as_py()}", keys=keys, counts=counts.astype(np.min_scalar_type(counts.max(initial=0))))
+        keys = keys * UNSPREAD
+        contexts = _word_facts(keys >> np.uint64(32) << np.uint64(32), {k: np.minimum(counts, 3) == k for k in (1, 2, 3)})
+        continued = _word_facts(keys << np.uint64(32), {4: np.ones(len(keys), bool)})
+        sent = [_send(*facts, bits) for facts in (contexts, continued)]
+        totals = pa.RecordBatch.from_arrays([pa.array([-1]), pa.array([b""]), pa.array([np.array(_counts_of_counts(counts), np.int64).tobytes()])], sent[0].schema.names)
+        return pa.Table.from_batches([*sent, totals])
 
     def store_words(table: pa.Table) -> pa.Table:
         """Store a shard's words with their counts, context and continuation statistics."""
@@ -168,7 +179,7 @@ def train(docs: DataFrame) -> Model:
             at = np.minimum(np.searchsorted(fact_keys, short), len(fact_keys) - 1)
             rows = np.where((fact_keys[at] == short)[:, None], facts[at], 0)
         rows[:, 0] = counts[:, 0] if len(counts) else 0
-        _store(folder, f"words-{table['shard'][0].as_py()}", keys=keys, facts=rows.astype(np.uint32))
+        _store(folder, f"words-{table['shard'][0].as_py()}", keys=keys, facts=rows)
         start = fact_keys == (START >> np.uint64(32) << np.uint64(32))
         out = [rows[:, 0].sum(), len(keys), rows[:, 4].sum(), *_counts_of_counts(rows[:, 4]), *(facts[start].sum(0)[1:4] if start.any() else (0, 0, 0))]
         return pa.table({"totals": pa.array([[int(x) for x in out]], pa.list_(pa.int64()))})
@@ -201,10 +212,9 @@ class Scorer:
         n = np.array(model.word_counts[:2])
         self.spared = self.word_discounts[1:] @ [*n, max(model.words - n.sum(), 0)]
 
-    def _array(self, name: str) -> np.ndarray | None:
+    def _array(self, name: str) -> np.ndarray:
         if name not in self.open:
-            path = f"{self.model.folder}/{name}.npy"
-            self.open[name] = np.load(path, mmap_mode="r") if os.path.exists(path) else None
+            self.open[name] = np.load(f"{self.model.folder}/{name}.npy", mmap_mode="r")
         return self.open[name]
 
     def find(self, kind: str, wanted: np.ndarray, values: str, width: int) -> np.ndarray:
@@ -215,7 +225,7 @@ class Scorer:
         bounds = np.append(np.flatnonzero(np.diff(shards, prepend=-1)), len(keys))
         for a, b in zip(bounds[:-1], bounds[1:]):
             known = self._array(f"{kind}-{shards[a]}-keys")
-            if known is not None and len(known):
+            if len(known):
                 at = np.minimum(np.searchsorted(known, keys[a:b]), len(known) - 1)
                 hit = known[at] == keys[a:b]
                 out[a:b][hit] = self._array(f"{kind}-{shards[a]}-{values}")[at[hit]].reshape(-1, width)
