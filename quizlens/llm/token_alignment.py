@@ -14,6 +14,7 @@ over the whole corpus are a small table, whatever the corpus.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -30,6 +31,8 @@ from quizlens.llm.text_arrays import Part, parts
 from quizlens.plans.output import cut
 
 PIECES = "piece_bpe_32k.model"
+CACHE_WORDS = 200_000
+WORD = re.compile(" +[^ ]*")
 
 
 def read_pieces(path: str | None = None) -> bytes:
@@ -58,12 +61,27 @@ class PieceCodec:
         spelled = [spell(i, self.model.id_to_piece(i)) for i in range(self.model.vocab_size())]
         self.bytes = np.frombuffer(b"".join(spelled), np.uint8)
         self.ends = np.cumsum([0, *map(len, spelled)])
+        if any(b" " in piece.lstrip(b" ") for piece in spelled):
+            raise ValueError("a piece of this model goes on after a space, so its texts cannot be encoded word by word")
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known = {" ": np.int32(self.model.piece_to_id("▁")).tobytes()}
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts, and each text's first one."""
-        found = self.model.encode(texts, num_threads=1)
-        rows = np.cumsum([0, *map(len, found)])
-        return np.fromiter((i for ids in found for i in ids), np.int32, rows[-1]), rows
+        """Ids of all texts, and each text's first one.
+
+        No piece goes on after a space, so words with the spaces before them are encoded each
+        on its own, once.  The model adds the first space itself.
+        """
+        if len(self.known) > CACHE_WORDS:
+            self._forget()
+        split = [WORD.findall(f" {text}") if text else [] for text in texts]
+        if new := list({word for words in split for word in words if word not in self.known}):
+            found = self.model.encode([word[1:] for word in new], num_threads=1)
+            self.known.update((word, np.array(ids, np.int32).tobytes()) for word, ids in zip(new, found))
+        ids = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        return np.frombuffer(b"".join(ids), np.int32), np.cumsum([0, *map(len, ids)]) // 4
 
     def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of all pieces, and where each piece ends."""
