@@ -13,6 +13,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+# CSV that reads back equal: null is an empty field and empty text a pair of quotes, quotes are
+# doubled, spaces stay, quoted fields can hold line breaks, and times keep their microseconds.
+# Only a null in a table of one column is lost: its line is empty, and readers skip empty lines.
+_CSV_BOTH = {"header": True, "escape": '"', "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+_CSV_WRITE = _CSV_BOTH | {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# An empty field takes the null value; it must differ from empty text, and from any text there is.
+_CSV_READ = _CSV_BOTH | {"multiLine": True, "nullValue": "\0null\0"}
+
+
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -39,8 +48,8 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return finished(spark, path) is not None
 
 
-def write_table(df: DataFrame, path: str, *, fmt: str = "parquet", header: bool = True) -> str:
-    """Write ``df`` to a new folder; returns the folder actually written."""
+def write_table(df: DataFrame, path: str, *, fmt: str = "parquet") -> str:
+    """Write ``df`` to a new folder, as Parquet or as CSV with a header; returns the folder actually written."""
     spark = df.sparkSession
     target = path
     if exists(spark, target):
@@ -49,7 +58,7 @@ def write_table(df: DataFrame, path: str, *, fmt: str = "parquet", header: bool
         target = f"{path.rstrip('/')}-attempt-{uuid.uuid4().hex[:8]}"
     writer = df.write.mode("errorifexists")
     if fmt == "csv":
-        writer.option("header", header).csv(target)
+        writer.options(**_CSV_WRITE).csv(target)
     else:
         writer.parquet(target)
     return target
@@ -62,7 +71,7 @@ def read_back(spark: SparkSession, path: str, schema=None, *, fmt: str = "parque
     if schema is not None:
         reader = reader.schema(schema)
     if fmt == "csv":
-        return reader.option("header", True).csv(path)
+        return reader.options(**_CSV_READ).csv(path)
     return reader.parquet(path)
 
 
