@@ -1,6 +1,6 @@
-"""From uploaded files to a question-difficulty table for each of them.
+"""Jobs on uploaded files: a question-difficulty table for each, and a profile of files with any columns.
 
-All files of a folder go through one plan in which every statistic is grouped by file: the
+For scoring, all files of a folder go through one plan in which every statistic is grouped by file: the
 time limit, the answer key, and the means and deviations behind the scores.  So a file gets
 the values that it would get alone, whatever lies beside it.
 """
@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from quizlens.functions.stats import quantile
 from quizlens.operators import cleaning as CL
+from quizlens.operators.training import run_parallel
 from quizlens.plans.cleaning import _KEEP_FIRST, _to_seconds
 from quizlens.plans.output import cut, materialize, write_table
 from quizlens.plans.scoring import BASIC_COLUMNS
 from quizlens.session import run_folder, use_utc
 from quizlens.sources import uploads as UP
+from quizlens.sources.inferred import header_columns, profile_columns, split_lines, typed_table
 from quizlens.sources.lines import read_numbered_lines
 from quizlens.sources.tables import LOG_COLUMNS
 
@@ -67,3 +69,32 @@ def score_files(spark: SparkSession, path: str, out_dir: str | None = None) -> D
     write_table(parsed.where("reason is not null").select("file", "line_no", "line", "reason"), f"{out_dir}/quarantine")
     cleaned = materialize(clean_files(parsed.where("reason is null")), f"{out_dir}/cleaned", fmt="csv")
     return materialize(score_cleaned_files(cleaned), f"{out_dir}/scored", fmt="csv")
+
+
+def profile_files(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Read CSV and TSV files with any columns, and describe each column of each file.
+
+    Returns file, column_no, column, data_type, rows, missing and distinct.  ``out_dir`` gets
+    ``quarantine`` (lines with a wrong number of fields) and below ``tables`` one typed table for
+    each layout, that is for all files with the same columns and types.
+    """
+    use_utc(spark)
+    out_dir = out_dir or run_folder(spark, "profile_files")
+    lines = cut(read_numbered_lines(spark, path))
+    parsed = cut(split_lines(lines))
+    write_table(parsed.where("reason is not null").select("file", "line_no", "line", "reason"), f"{out_dir}/quarantine")
+    rows = parsed.where("reason is null").select("file", "line_no", "fields")
+    profile = materialize(profile_columns(header_columns(lines), rows), f"{out_dir}/profile")
+
+    ordered = F.array_sort(F.collect_list(F.struct("column_no", "column", "data_type")))
+    layouts = profile.groupBy("file").agg(ordered.alias("by")).select("file", F.col("by.column").alias("names"), F.col("by.data_type").alias("types"))
+    layouts = layouts.withColumn("layout", F.hex(F.xxhash64("names", "types")))
+    rows.join(layouts.select("file", "layout"), "file").write.partitionBy("layout").parquet(f"{out_dir}/rows")
+    by_layout = spark.read.schema("file string, line_no long, fields array<string>, layout string").parquet(f"{out_dir}/rows")
+
+    def write(layout) -> None:
+        own = by_layout.where(F.col("layout") == layout.layout)
+        write_table(typed_table(own, layout.names, layout.types), f"{out_dir}/tables/{layout.layout}")
+
+    run_parallel([lambda one=one: write(one) for one in layouts.select("layout", "names", "types").distinct().collect()])
+    return profile

@@ -25,7 +25,7 @@ from quizlens.sources.tables import LOG_COLUMNS
 # Tokens that uploaders use for a missing value (one per file), as written.
 MISSING_TOKENS = ["", "NA", "nan", "null", "NaN", "None", "N/A", "NULL", "n/a", "<NA>"]
 
-_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _TEXT_COLUMNS = ["question_id", "user_answer", "user_id"]
 
 PARSED_COLUMNS = ["upload_id", "line_no"] + LOG_COLUMNS
@@ -57,14 +57,14 @@ def header_parts(header_line: Column) -> tuple[Column, Column, Column]:
 def number_field(field: Column) -> Column:
     """Whole numbers are read as they are; only text with a point or an exponent goes through a double."""
     t = F.trim(field)
-    return F.when(t.rlike(_NUMBER), F.coalesce(t.try_cast("long"), F.round(t.try_cast("double"), 0).try_cast("long")))
+    return F.when(t.rlike(NUMBER), F.coalesce(t.try_cast("long"), F.round(t.try_cast("double"), 0).try_cast("long")))
 
 
 def epoch_millis(field: Column) -> Column:
     t = F.trim(field)
     parsed = parse_timestamp(t)
     millis = F.floor(F.unix_micros(parsed) / F.lit(1000)).cast("long")
-    return F.when(t.rlike(_NUMBER), number_field(field)).otherwise(millis)
+    return F.when(t.rlike(NUMBER), number_field(field)).otherwise(millis)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from quizlens.plans.files import score_files
+from quizlens.plans.files import profile_files, score_files
 from quizlens.plans.output import materialize, read_back
 from quizlens.plans.scoring import score_basic
 from quizlens.plans.cleaning import clean_basic
@@ -59,3 +59,28 @@ def test_each_file_is_scored_as_if_alone(spark, tmp_path):
     assert_same(own("copy"), own("f0"), "copy")
     assert not own("empty") and not own("header") and not own("junk")
     assert [r.reason for r in read_back(spark, str(tmp_path / "out" / "quarantine")).collect()] == ["field_count"]
+
+
+def test_unknown_columns_get_their_types(spark, tmp_path):
+    mixed = [
+        "\ufeffid,price,when,note,id,void", '1,1.0,2020-01-02,"a, b",x,', '+2,1.00,2020-01-02T03:04:05.5+09:00,"open,x,NA', "", "3,-0.0,NA,,é,null\r",
+        "4,0,2020-01-02 00:00,say \"\"hi,y,", "1,2,3", '5,1e3,2020-01-03,"q""q",x,',
+    ]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "mixed.csv").write_text("\n".join(mixed))
+    (tmp_path / "in" / "tabs.tsv").write_text("a\tb,c\n1\t2,5\n99999999999999999999\t2020\n")
+    (tmp_path / "in" / "header.csv").write_text("only,names\n")
+    found = {}
+    for r in profile_files(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect():
+        found.setdefault(r.file.rsplit("/", 1)[1], {})[r.column_no] = tuple(r)[2:]
+    assert found["mixed.csv"] == {
+        1: ("id", "bigint", 5, 0, 5), 2: ("price", "double", 5, 0, 3), 3: ("when", "timestamp", 5, 1, 3), 4: ("note", "string", 5, 1, 4),
+        5: ("id", "string", 5, 0, 3), 6: ("void", "string", 5, 5, 0),
+    }
+    assert found["tabs.tsv"] == {1: ("a", "double", 2, 0, 2), 2: ("b,c", "string", 2, 0, 2)}
+    assert found["header.csv"] == {1: ("only", "string", 0, 0, 0), 2: ("names", "string", 0, 0, 0)}
+    assert [r.line for r in read_back(spark, str(tmp_path / "out" / "quarantine")).collect()] == ["1,2,3"]
+    tables = [read_back(spark, str(p)) for p in (tmp_path / "out" / "tables").iterdir()]
+    table = next(t for t in tables if "price" in t.columns)
+    assert table.dtypes[2:] == [("id", "bigint"), ("price", "double"), ("when", "timestamp"), ("note", "string"), ("id_5", "string"), ("void", "string")]
+    assert sorted(r.note or "" for r in table.collect()) == ["", '"open', "a, b", 'q""q', 'say ""hi']
