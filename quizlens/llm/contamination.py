@@ -89,6 +89,18 @@ def find_near(index: DataFrame, words: DataFrame, frequency: DataFrame) -> DataF
     return near.where(shortest).select("key", "item_id", "start", length.alias("length")).distinct()
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Documents (text, doc_id and any other columns) that hold no window of a benchmark item.
+
+    Rows are told apart by doc_id and text together, so a row without doc_id is judged too.
+    """
+    words = cut(item_words(benchmark))
+    index = build_index(docs, cut(words.select("term").distinct()))
+    frequency = cut(index.groupBy("term").agg(F.count("*").alias("places")))
+    holding = cut(find_windows(index, words, cut(item_windows(words)), frequency).select("key").distinct())
+    return docs.join(broadcast_if_small(holding), row_key() == holding["key"], "left_anti")
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Which documents hold windows of which benchmark items.
 

@@ -6,13 +6,14 @@ Gaussian and split into two clusters; lines in the upper one are content.  An ar
 element that holds content is kept whole, with its short paragraphs, sections and table cells.
 So is, for content outside of these, the nearest element around all of it, unless its share of
 content is below half of the articles' best.  Elements that are navigation, adverts, notices,
-forms or comments by their tag, role, class or id never give lines.
+forms or comments by their tag, role, class or id never give lines.  Names that an article may
+give to parts of its own, such as ``related`` or ``search``, count only outside articles.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -31,10 +32,14 @@ ASIDE = set("aside button dialog footer form head header iframe menu nav noscrip
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 # Words in a class, id or role that mark an element as something else than main text.
 ASIDE_NAMES = set(
-    "ad ads adsense advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
-    "disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted promotion related search share "
-    "sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads adsense advert advertisement advertising breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies disqus footer gdpr masthead menu "
+    "nav navbar newsletter notice notices pagination promo promoted sidebar signup sponsored subscribe".split()
 )
+# More such words, which an article can also use for parts of its own; they count outside articles only.
+DOUBTFUL_NAMES = set(
+    "alert banner complementary modal navigation popup promotion related search share sharing social sponsor toolbar widget".split()
+)
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Start tags that end an open element whose end tag may be left out: which elements, and the
 # elements around them beyond which none is looked for.
 _LISTS = (BLOCKS | ASIDE) - {"address", "div", "p"}
@@ -63,7 +68,7 @@ class PageLines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, bool]] = []  # tag, container, whether it is aside
-        self.count: Counter[str] = Counter()  # open elements by tag
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # where in ``open`` each tag is
         self.lines: list[tuple[str, int, int]] = []
         self.text: list[str] = []
         self.containers = [(0, 0)]
@@ -75,25 +80,26 @@ class PageLines(HTMLParser):
         self.text, self.tags = [], 0
 
     def _is_aside(self, tag: str, attributes: list[tuple[str, str | None]]) -> bool:
+        in_article = self.places["article"] or self.places["main"]
         if tag in ASIDE:
-            return not (tag == "header" and (self.count["article"] or self.count["main"]))
+            return not (tag == "header" and in_article)
         if tag in ("html", "body", "article", "main"):
             return False
-        names = " ".join(value or "" for name, value in attributes if name in ("class", "id", "role"))
-        return not ASIDE_NAMES.isdisjoint(re.split(r"[\s_-]+", names.lower())) or any(name == "hidden" for name, _ in attributes)
+        # the id of a heading is often made from its words
+        naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+        names = set(re.split(r"[\s_-]+", " ".join(value or "" for name, value in attributes if name in naming).lower()))
+        marked = names & ASIDE_NAMES or (not in_article and names & DOUBTFUL_NAMES)
+        return bool(marked) or any(name == "hidden" for name, _ in attributes)
 
     def _end_element(self, tags: set[str], within: set[str] = frozenset()) -> None:
-        """End the innermost open element of these tags, unless one of ``within`` lies around it first."""
-        if not any(self.count[tag] for tag in tags):
+        """End the innermost open element of these tags, unless one of ``within`` is open inside it."""
+        at = max((self.places[tag][-1] for tag in tags if self.places[tag]), default=-1)
+        if at < 0 or any(self.places[tag] and self.places[tag][-1] > at for tag in within):
             return
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] in tags:
-                self._end_line()
-                self.count.subtract(tag for tag, _, _ in self.open[at:])
-                del self.open[at:]
-                return
-            if self.open[at][0] in within:
-                return
+        self._end_line()
+        for tag, _, _ in self.open[at:]:
+            self.places[tag].pop()
+        del self.open[at:]
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if self.open and self.open[-1][0] == "head" and tag not in IN_HEAD:
@@ -118,8 +124,8 @@ class PageLines(HTMLParser):
                 own = len(self.containers)
                 self.containers.append((container, self.containers[container][1] or (own if tag in ("article", "main") else 0)))
                 container = own
+            self.places[tag].append(len(self.open))
             self.open.append((tag, container, aside))
-            self.count[tag] += 1
 
     def handle_startendtag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attributes)

@@ -8,6 +8,7 @@ import itertools
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -236,3 +237,32 @@ def test_page_text_keeps_short_parts(around):
     parts = f"<p>{long}</p><table>{cells}</table><div><p>{long}</p></div><div><p>Short.</p></div><section><h2>Note</h2><p>Brief.</p></section><p>{long}</p>"
     page = f"<body><div><a href=/>Home</a></div><div><a href=/a>About</a></div><div><a href=/b>Help</a></div><{around}>{parts}</{around}></body>"
     assert html_text.main_text(page) == f"{long} cell0 unit0 cell1 unit1 cell2 unit2 {long} Short. Note Brief. {long}"
+
+
+def test_page_text_keeps_named_parts_of_an_article():
+    long = " ".join(["A long paragraph of the article with many words."] * 4)
+    inside = '<section id="related-work"><h2 id="search">Searching</h2><p>Earlier work.</p></section><div class="widget">A widget.</div><h3 id="comments">On comments</h3>'
+    page = f'<body><div class="related">Other pages</div><article><p>{long}</p>{inside}<div class="ad">Buy!</div><div id="comments">Nice!</div><p>{long}</p></article>'
+    assert html_text.main_text(page) == f"{long} Searching Earlier work. A widget. On comments {long}"
+
+
+def test_page_text_of_many_open_elements_takes_no_longer_for_each():
+    long = "A long paragraph of the article with many words. " * 4
+    began = time.process_time()
+    assert html_text.main_text("<p><button>" + "<div>" * 100_000 + "</button>" + f"<p>{long}") == long.strip()
+    assert time.process_time() - began < 20
+
+
+def test_language_stage_names_languages_and_contamination_stage_needs_no_ids(spark, tmp_path):
+    rows = [(i, text, lang, "s", 1) for i, (text, lang) in enumerate([("the cat and the dog", "en"), ("der Hund und die Katze", "de")] * 8)]
+    rows += [(90, "the dog and the cat", None, "s", 1), (None, "die Katze und der Hund", None, "s", 1), (91, "?!", "en", "s", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    named = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert named.columns == docs.columns and named.count() == 18
+    assert {r.lang for r in named.where("doc_id = 90").collect()} == {"en"} and {r.lang for r in named.where("doc_id is null").collect()} == {"de"}
+
+    passage = " ".join(f"w{i}" for i in range(12))
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    mixed = spark.createDataFrame([(None, f"a {passage} b"), (1, f"a {passage} b"), (2, "a b"), (None, "c"), (None, None), (2, "a b")], "doc_id long, text string")
+    kept = corpus_pipeline.drop_benchmark_passages(spark, mixed, str(tmp_path)).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [(0, ""), (0, "c"), (2, "a b"), (2, "a b")]
