@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quizlens.llm.byte_bpe import encode_texts, read_vocabulary
-from quizlens.llm.contamination import find_contamination
+from quizlens.llm.contamination import drop_contaminated
 from quizlens.llm.language_id import DIMENSIONS, UNKNOWN, language_prototypes, predict_language
 from quizlens.llm.near_duplicates import near_duplicate_groups
 from quizlens.llm.quality import learn_quality, score_quality
@@ -20,13 +20,15 @@ from quizlens.plans.output import cut
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: those without text or letters.
+    """Name the language of documents that lack it, and drop those without text or letters.
 
-    Where no document names its language, all texts with a letter count as one language.
+    Languages are learned from the documents that name theirs.  Where none does, all texts
+    with a letter stay as they are.
     """
-    prototypes = language_prototypes(docs) or {"any": np.ones(DIMENSIONS)}
-    found = predict_language(docs, prototypes)
-    return found.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    prototypes = language_prototypes(docs)
+    found = predict_language(docs, prototypes or {"any": np.ones(DIMENSIONS)}).where(F.col("lang_pred") != UNKNOWN)
+    named = found.withColumn("lang", F.coalesce("lang", "lang_pred")) if prototypes else found
+    return named.select(*docs.columns)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,9 +57,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a ``benchmark`` item."""
-    found = find_contamination(docs, read_text_table(spark, sf_dir, "benchmark"))
-    leaked = found.where("contaminated").select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
+    return drop_contaminated(docs, read_text_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
