@@ -34,7 +34,7 @@ from quizlens.llm.tables import read_documents
 from quizlens.llm.text_arrays import Part, parts
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
-CACHE_PIECES = 400_000
+CACHE_PIECES = 150_000
 LONG_PIECE = 48
 NO_MERGE = np.int32(2**31 - 1)
 

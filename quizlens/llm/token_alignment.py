@@ -31,7 +31,8 @@ from quizlens.llm.text_arrays import Part, parts
 from quizlens.plans.output import cut
 
 PIECES = "piece_bpe_32k.model"
-CACHE_WORDS = 200_000
+CACHE_WORDS = 100_000
+PART_BYTES = 1 << 18  # a part's tokens take some hundred times its bytes
 WORD = re.compile(" +[^ ]*")
 
 
@@ -172,7 +173,7 @@ def align_tokens(docs: DataFrame, vocabulary: bytes, pieces: bytes) -> DataFrame
         for batch in batches:
             text = pc.fill_null(batch.column("text"), "")
             spaced = pc.if_else(pc.equal(text, ""), "", pc.binary_join_element_wise("", text, " "))
-            for part in parts(spaced):
+            for part in parts(spaced, PART_BYTES):
                 ids, rows = own.encode(part)
                 a, a_spells = _placed(part, ids, rows, *own.decode(ids))
                 ids, rows = other.encode(text[part.first : part.last].to_pylist())
