@@ -32,6 +32,7 @@ from quizlens.plans.output import cut
 
 PIECES = "piece_bpe_32k.model"
 CACHE_WORDS = 100_000
+BATCH_ROWS = 500
 PART_BYTES = 1 << 18  # a part's tokens take some hundred times its bytes
 WORD = re.compile(" +[^ ]*")
 
@@ -170,7 +171,7 @@ def align_tokens(docs: DataFrame, vocabulary: bytes, pieces: bytes) -> DataFrame
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, other = codec(vocabulary), piece_codec(pieces)
         size = max(len(own.token_ends), len(other.ends))
-        for batch in batches:
+        for batch in (whole.slice(first, BATCH_ROWS) for whole in batches for first in range(0, len(whole), BATCH_ROWS)):
             text = pc.fill_null(batch.column("text"), "")
             spaced = pc.if_else(pc.equal(text, ""), "", pc.binary_join_element_wise("", text, " "))
             for part in parts(spaced, PART_BYTES):
