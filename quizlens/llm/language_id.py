@@ -1,6 +1,6 @@
 """Language identification with hyperdimensional profiles.
 
-Every letter has a random vector of signs.  A run of three letters binds its letters'
+Every letter of Unicode has a random vector of signs of its own.  A run of three letters binds its letters'
 vectors, each rotated by its place, by multiplication; a text bundles its runs by addition.
 A language's prototype bundles the texts known to be in it, and a text is given the
 language whose prototype is at the smallest angle.  What all prototypes have in common says
@@ -20,33 +20,33 @@ from pyspark.sql import functions as F
 from quizlens.llm.tables import read_documents
 from quizlens.llm.text_arrays import mix, parts
 
-DIMENSIONS = 1024
-PART_ROWS = 1000
-PART_RUNS = 8192
-LETTER_KINDS = 64
+DIMENSIONS = 2048
+PART_ROWS = 500
+PART_RUNS = 2048
+# All letters of Unicode lie below this power of two, so a run of three fits into 54 bits.
+LETTER_BITS = 18
 UNKNOWN = "und"
 
 
 @lru_cache(maxsize=1)
-def _kinds() -> np.ndarray:
-    """The kind of every code point: 0 is no letter, 1-26 are a-z, and other letters share the rest."""
-    kinds = np.zeros(0x110000, np.uint8)
-    for code in range(0x110000):
+def _letters() -> np.ndarray:
+    """The lower-case letter of every code point, and 0 where it is no letter."""
+    letters = np.zeros(0x110000, np.int32)
+    for code in range(1 << LETTER_BITS):
         if (char := chr(code)).isalpha():
-            low = ord(char.lower()[0])
-            kinds[code] = low - 96 if 97 <= low <= 122 else 27 + low % (LETTER_KINDS - 27)
-    return kinds
-
-
-@lru_cache(maxsize=1)
-def _letter_vectors() -> np.ndarray:
-    numbers = np.arange(LETTER_KINDS * DIMENSIONS, dtype=np.uint64) + np.uint64(1)
-    return np.where(mix(numbers) >> np.uint64(63), 1, -1).astype(np.float32).reshape(LETTER_KINDS, DIMENSIONS)
+            letters[code] = ord(char.lower()[0])
+    return letters
 
 
 def _run_vectors(runs: np.ndarray) -> np.ndarray:
-    letters = _letter_vectors()
-    return np.roll(letters, 2, 1)[runs >> 12] * np.roll(letters, 1, 1)[runs >> 6 & 63] * letters[runs & 63]
+    """The bound vectors of runs of three letters; a gap between words counts as letter 0."""
+    letter = (1 << LETTER_BITS) - 1
+    own, at = np.unique(np.concatenate([runs >> 2 * LETTER_BITS, runs >> LETTER_BITS & letter, runs & letter]), return_inverse=True)
+    # each letter has hashed numbers of its own, and every bit of theirs is a sign
+    numbers = own.astype(np.uint64)[:, None] * np.uint64(DIMENSIONS // 64) + np.arange(1, DIMENSIONS // 64 + 1, dtype=np.uint64)
+    signs = np.unpackbits(mix(numbers).view(np.uint8), axis=1).astype(np.int8) * 2 - 1
+    first, second, third = at.reshape(3, -1)
+    return np.roll(signs, 2, 1)[first] * np.roll(signs, 1, 1)[second] * signs[third]
 
 
 def text_vectors(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -55,36 +55,36 @@ def text_vectors(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nd
         rows = part.last - part.first
         codes = np.frombuffer(part.data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
         begins = np.searchsorted(np.flatnonzero((part.data & 0xC0) != 0x80), part.offsets)
-        kinds = _kinds()[codes].astype(np.int64)
+        letters = _letters()[codes].astype(np.int64)
         text = np.repeat(np.arange(rows), np.diff(begins))
         has_letter = np.zeros(rows, bool)
-        has_letter[text[kinds > 0]] = True
+        has_letter[text[letters > 0]] = True
         # one gap stands between two words, however long it is
-        keep = np.ones(len(kinds), bool)
-        keep[1:] = (kinds[1:] > 0) | (kinds[:-1] > 0) | (text[1:] != text[:-1])
-        kinds, text = kinds[keep], text[keep]
+        keep = np.ones(len(letters), bool)
+        keep[1:] = (letters[1:] > 0) | (letters[:-1] > 0) | (text[1:] != text[:-1])
+        letters, text = letters[keep], text[keep]
         # a gap before and after each text, so that one letter makes a run too
         at = np.arange(len(text)) + 2 * text + 1
         line, owner = np.zeros(len(text) + 2 * rows, np.int64), np.zeros(len(text) + 2 * rows, np.int64)
-        line[at] = kinds
+        line[at] = letters
         counts = np.bincount(text, minlength=rows)
         owner = np.repeat(np.arange(rows), counts + 2)
-        run = line[:-2] << 12 | line[1:-1] << 6 | line[2:]
+        run = line[:-2] << 2 * LETTER_BITS | line[1:-1] << LETTER_BITS | line[2:]
         same = (owner[2:] == owner[:-2]) & (line[1:-1] > 0)
-        pairs, times = np.unique(owner[:-2][same] << 18 | run[same], return_counts=True)
-        runs, place = np.unique(pairs & 0x3FFFF, return_inverse=True)
+        pairs, times = np.unique(owner[:-2][same] << 3 * LETTER_BITS | run[same], return_counts=True)
+        runs, place = np.unique(pairs & (1 << 3 * LETTER_BITS) - 1, return_inverse=True)
         vectors = np.zeros((rows, DIMENSIONS), np.float32)
         for low in range(0, len(runs), PART_RUNS):
             own = (place >= low) & (place < low + PART_RUNS)
             table = np.zeros((rows, min(PART_RUNS, len(runs) - low)), np.float32)
-            table[pairs[own] >> 18, place[own] - low] = times[own]
-            vectors += table @ _run_vectors(runs[low : low + PART_RUNS])
+            table[pairs[own] >> 3 * LETTER_BITS, place[own] - low] = times[own]
+            vectors += table @ _run_vectors(runs[low : low + PART_RUNS]).astype(np.float32)
         vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
         yield part.first, part.last, has_letter, vectors
 
 
 def language_prototypes(labelled: DataFrame) -> dict[str, np.ndarray]:
-    """Learn from (text, lang): one vector of 4 KB for each language, null languages left out.
+    """Learn from (text, lang): one vector of 16 KB for each language, null languages left out.
 
     Tasks add up their own texts; what reaches the driver grows with the number of
     languages alone.
