@@ -45,17 +45,23 @@ def build_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
 def find_windows(index: DataFrame, words: DataFrame, windows: DataFrame, frequency: DataFrame) -> DataFrame:
     """All places (key, item_id, start, length) where a window's words stand in a row."""
     rarity = F.array_sort(F.collect_list(F.struct(F.coalesce("places", F.lit(0)).alias("places"), "offset", "term")))
-    rarest = windows.join(frequency, "term", "left").groupBy("item_id", "window").agg(rarity.alias("by")).where("by[0].places > 0")
+    rarest = windows.join(frequency, "term", "left").groupBy("item_id", "window", "length").agg(rarity.alias("by")).where("by[0].places > 0")
     first, second = F.col("by")[0], F.element_at("by", F.least(F.size("by"), F.lit(2)))
-    anchors = cut(rarest.select("item_id", first["term"].alias("term"), first["offset"].alias("at"), second["term"].alias("next"), second["offset"].alias("next_at")).distinct())
+    anchor = [first["term"].alias("term"), first["offset"].alias("at"), second["term"].alias("next"), second["offset"].alias("next_at")]
+    # neighbouring windows often share their rarest words; low and high bound the offsets of all of them
+    anchors = rarest.select("item_id", "window", "length", *anchor).groupBy("item_id", "term", "at", "next", "next_at").agg(
+        F.min("window").alias("low"), F.max(F.col("window") + F.col("length") - 1).alias("high"))
+    anchors = cut(anchors)
 
     possible = index.join(broadcast_if_small(anchors), "term").select(
-        "key", "item_id", (F.col("position") - F.col("at")).alias("shift"), F.col("next").alias("term"), (F.col("position") - F.col("at") + F.col("next_at")).alias("position")
+        "key", "item_id", "low", "high", (F.col("position") - F.col("at")).alias("shift"), F.col("next").alias("term"), (F.col("position") - F.col("at") + F.col("next_at")).alias("position")
     )
     seconds = index.join(broadcast_if_small(anchors.select(F.col("next").alias("term")).distinct()), "term")
-    both = cut(possible.join(seconds, ["key", "term", "position"]).select("key", "item_id", "shift").distinct())
+    both = cut(possible.join(seconds, ["key", "term", "position"]).select("key", "item_id", "shift", "low", "high").distinct())
 
-    expected = cut(both.join(broadcast_if_small(words), "item_id").select("key", "item_id", "shift", "offset", "term", (F.col("shift") + F.col("offset")).alias("position")))
+    # only the words around the place are looked up, however long the item is
+    around = both.select("key", "item_id", "shift", F.explode(F.sequence("low", "high")).alias("offset")).distinct()
+    expected = cut(around.join(broadcast_if_small(words), ["item_id", "offset"]).select("key", "item_id", "shift", "offset", "term", (F.col("shift") + F.col("offset")).alias("position")))
     met = index.join(broadcast_if_small(expected), ["key", "term", "position"]).select("key", "item_id", "shift", "offset").distinct()
     held = met.join(broadcast_if_small(windows.drop("term")), ["item_id", "offset"]).groupBy("key", "item_id", "shift", "window", "length").agg(F.count("*").alias("n"))
     return held.where("n = length").select("key", "item_id", (F.col("shift") + F.col("window")).alias("start"), "length")
@@ -65,28 +71,22 @@ def find_near(index: DataFrame, words: DataFrame, frequency: DataFrame) -> DataF
     """(key, item_id, start, length) where an item's rarest words stand close together, in any order.
 
     The ``NEAR_WORDS`` rarest words of the item must meet within as many words as it has; an
-    item with one that no document holds has no match.  Each match is as short as it can be.
-    Candidates come from two overlapping rows of cells twice as long as the item.
+    item with one that no document holds has no match.  Each match is as short as it can be:
+    it ends where the last word joins, and begins at the earliest of the words' latest places.
     """
     own = Window.partitionBy("item_id", "n")
     places = F.coalesce("places", F.lit(0))
     terms = words.select("item_id", "n", "term").distinct().join(frequency, "term", "left").withColumn("places", places)
     terms = terms.withColumn("rank", F.row_number().over(own.orderBy("places", "term"))).where(F.col("rank") <= NEAR_WORDS)
     terms = terms.withColumn("wanted", F.count("*").over(own)).withColumn("fewest", F.min("places").over(own))
-    terms = cut(terms.where("fewest > 0").select("item_id", "n", "term", "wanted"))
-    cells = F.array(F.floor(F.col("position") / (2 * F.col("n"))) * 2, F.floor((F.col("position") + F.col("n")) / (2 * F.col("n"))) * 2 + 1)
-    held = index.join(broadcast_if_small(terms), "term").select("key", "item_id", "n", "wanted", "term", "position", F.explode(cells).alias("cell"))
-    met = held.groupBy("key", "item_id", "n", "wanted", "cell").agg(F.array_sort(F.collect_set(F.struct("position", "term"))).alias("met"))
-    met = met.where(F.size(F.array_distinct("met.term")) == F.col("wanted"))
-
-    near = met.select("key", "item_id", "n", "wanted", "met", F.explode("met.position").alias("start"))
-    within = F.filter("met", lambda m: (m["position"] >= F.col("start")) & (m["position"] < F.col("start") + F.col("n")))
-    near = near.withColumn("within", within).where(F.size(F.array_distinct("within.term")) == F.col("wanted"))
-    last = F.array_position("within.term", F.element_at(F.array_distinct("within.term"), -1)).cast("int")
-    near = near.withColumn("within", F.slice("within", F.lit(1), last))
-    shortest = F.size(F.filter("within.term", lambda term: term == F.col("within.term")[0])) == 1
-    length = F.element_at("within.position", -1) - F.col("start") + 1
-    return near.where(shortest).select("key", "item_id", "start", length.alias("length")).distinct()
+    terms = cut(terms.where("fewest > 0").select("item_id", "n", "term", "rank", "wanted"))
+    held = index.join(broadcast_if_small(terms), "term")
+    so_far = Window.partitionBy("key", "item_id", "n").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    latest = [F.last(F.when(F.col("rank") == rank, F.col("position")), ignorenulls=True).over(so_far) for rank in range(1, NEAR_WORDS + 1)]
+    met = held.select("key", "item_id", "n", "wanted", "position", F.array_compact(F.array(*latest)).alias("latest")).where("size(latest) = wanted")
+    met = met.withColumn("start", F.array_min("latest")).where("position - start < n")
+    ends = met.groupBy("key", "item_id", "n", "start").agg(F.min("position").alias("end"))
+    return ends.select("key", "item_id", "start", (F.col("end") - F.col("start") + 1).alias("length")).distinct()
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
