@@ -23,7 +23,8 @@ CONTAINMENT = 0.8
 # Phrases whose every place counts, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Usual wordings of one-line licence notices, and the labels they give.
+# Usual wordings of one-line licence notices, the sentences by which whole licence texts are
+# known, and SPDX lines, with the labels they give.
 NOTICES = [
     ("mit", "released under the MIT License"),
     ("mit", "this project is licensed under the terms of the MIT License"),
@@ -38,6 +39,15 @@ NOTICES = [
     ("lgpl", "licensed under the GNU Lesser General Public License, version 3"),
     ("mpl-2.0", "subject to the terms of the Mozilla Public License, version 2.0"),
     ("reserved", "copyright, all rights reserved"),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("mit", "SPDX-License-Identifier: MIT"),
+    ("bsd", "SPDX-License-Identifier: BSD"),
+    ("apache-2.0", "SPDX-License-Identifier: Apache"),
+    ("gpl", "SPDX-License-Identifier: GPL"),
+    ("lgpl", "SPDX-License-Identifier: LGPL"),
+    ("mpl-2.0", "SPDX-License-Identifier: MPL"),
 ]
 
 # Words that lead up to a licence's name and do not tell which one it is.

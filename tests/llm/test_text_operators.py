@@ -114,6 +114,14 @@ def test_near_items_are_exact(spark):
     assert found == {1: (1, [(1, 1, 3)]), 2: (0, []), 3: (0, []), 4: (2, [(1, 1, 3), (1, 2, 3), (3, 5, 1)]), 5: (0, [])}
 
 
+def test_places_in_long_items_of_few_words(spark):
+    rng = random.Random(5)
+    item = " ".join(rng.choices("the of and red fox".split(), k=5000))
+    docs = [(1, item), (2, " ".join(item.split()[700:760])), (3, "the of and")]
+    found = {r.doc_id: r for r in find_contamination(texts(spark, docs), spark.createDataFrame([(1, item)], "item_id long, text string")).collect()}
+    assert [found[i].n_hit for i in (1, 2, 3)] == [5000, 60, 0]
+
+
 def test_licence_phrases_and_notices(spark):
     rows = [
         (1, "Intro\nReleased under the MIT License.\nmore"), (2, "all rights reserved all rights reserved"), (3, "CC-BY cc by"),
@@ -133,6 +141,9 @@ def test_all_licence_notices_of_a_text(spark):
         "Released under the MIT License. Licensed under the Apache License, Version 2.0.": "apache-2.0,mit",
         "x\n * Licensed under the Apache License,\n * Version 2.0\ny": "apache-2.0", "licensed\nunder\nthe Apache\n\nLicense\nVersion\n2.0": "apache-2.0",
         "Released under the Apache License, Version 2.0": "apache-2.0", "distributed under the MIT License": "mit",
+        "Permission is hereby granted, free of charge, to any\nperson obtaining a copy of this software and associated files": "mit",
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that": "bsd",
+        "// SPDX-License-Identifier: MIT": "mit", "# SPDX-License-Identifier: GPL-2.0-only": "gpl", "permission to copy this software": "",
         "licensed under CC BY-SA 4.0": "cc-by,cc-by-sa", "licensed under the GNU Lesser General Public License, version 3": "gpl,lgpl",
     }
     found = scan_licenses(texts(spark, enumerate(rows))).collect()
@@ -172,6 +183,14 @@ def test_languages_and_quality_on_held_out_texts(spark):
     assert {r.score for r in score_quality(judged, learn_quality(judged, labels.limit(0))).collect()} == {0.5}
 
 
+def test_letters_outside_ascii_tell_languages_apart(spark):
+    rng = random.Random(4)
+    make = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(20))
+    rows = [(make(letters), lang) for lang, letters in {"aa": "àèò", "bb": "ąęś", "cc": "漢字文", "dd": "かなも"}.items() for _ in range(12)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    assert all(r.lang_pred == r.lang for r in predict_language(docs, language_prototypes(docs.limit(48))).collect())
+
+
 def test_documents_stay_where_no_language_is_named(spark):
     rows = [(1, "a clean text", None), (2, "ein Text", None), (3, None, None), (4, "12 !?", None), (5, "", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
