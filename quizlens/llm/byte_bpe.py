@@ -36,6 +36,7 @@ from quizlens.llm.text_arrays import Part, parts
 VOCABULARY = "byte_bpe_50k.tiktoken"
 CACHE_PIECES = 150_000
 LONG_PIECE = 48
+PART_BYTES = 1 << 18
 NO_MERGE = np.int32(2**31 - 1)
 
 LETTER, NUMBER, OTHER, WHITE = range(4)
@@ -142,9 +143,9 @@ class Codec:
                 left, right = ranks.get(token[:i]), ranks.get(token[i:])
                 if left is not None and right is not None:
                     pairs[left << 32 | right] = rank
-        self.pairs = pairs
-        self.pair_keys = np.array(sorted(pairs), np.int64)
-        self.pair_ranks = np.array([pairs[k] for k in self.pair_keys.tolist()], np.int32)
+        self.pair_keys = np.fromiter(pairs, np.int64, len(pairs))
+        order = self.pair_keys.argsort()
+        self.pair_keys, self.pair_ranks = self.pair_keys[order], np.fromiter(pairs.values(), np.int32, len(pairs))[order]
         self.token_ends = np.zeros(max(ranks.values()) + 2, np.int64)
         for token, rank in ranks.items():
             self.token_ends[rank + 1] = len(token)
@@ -196,8 +197,14 @@ class Codec:
         """Ids of one long piece, with its pairs in a heap."""
         ids = self.byte_ids[np.frombuffer(piece, np.uint8)].tolist()
         after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
-        find = lambda i, j: self.pairs.get(ids[i] << 32 | ids[j])
-        heap = [(rank, i, ids[i], ids[i + 1]) for i in range(len(ids) - 1) if (rank := find(i, i + 1)) is not None]
+        ranks = self._rank(np.array(ids[:-1], np.int32), np.array(ids[1:], np.int32))
+        heap = [(int(ranks[i]), i, ids[i], ids[i + 1]) for i in np.flatnonzero(ranks != NO_MERGE).tolist()]
+
+        def find(i: int, j: int) -> int | None:
+            wanted = ids[i] << 32 | ids[j]
+            at = int(self.pair_keys.searchsorted(wanted))
+            return int(self.pair_ranks[at]) if at < len(self.pair_keys) and self.pair_keys[at] == wanted else None
+
         heapq.heapify(heap)
         while heap:
             rank, i, left, right = heapq.heappop(heap)
@@ -292,7 +299,7 @@ def encode_texts(docs: DataFrame, vocabulary: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(vocabulary)
         for batch in batches:
-            for part in parts(batch.column("text")):
+            for part in parts(batch.column("text"), PART_BYTES):
                 ids, rows = own.encode(part)
                 _, ends = own.decode(ids)
                 bounds = pa.array(rows.astype(np.int32))
@@ -321,7 +328,7 @@ def round_trip_digests(docs: DataFrame, vocabulary: bytes) -> DataFrame:
         own = codec(vocabulary)
         digest = lambda data, bounds: pa.array([hashlib.sha256(data[a:b]).hexdigest() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())], pa.string())
         for batch in batches:
-            for part in parts(batch.column("text")):
+            for part in parts(batch.column("text"), PART_BYTES):
                 ids, rows = own.encode(part)
                 decoded, ends = own.decode(ids)
                 yield pa.RecordBatch.from_arrays(

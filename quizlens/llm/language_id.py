@@ -21,6 +21,7 @@ from quizlens.llm.tables import read_documents
 from quizlens.llm.text_arrays import mix, parts
 
 DIMENSIONS = 2048
+PART_BYTES = 1 << 18
 PART_ROWS = 500
 PART_RUNS = 2048
 # All letters of Unicode lie below this power of two, so a run of three fits into 54 bits.
@@ -51,7 +52,7 @@ def _run_vectors(runs: np.ndarray) -> np.ndarray:
 
 def text_vectors(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """For runs of rows: first, last, whether each has a letter, and the unit vector of each."""
-    for part in parts(column, rows=PART_ROWS):
+    for part in parts(column, PART_BYTES, PART_ROWS):
         rows = part.last - part.first
         codes = np.frombuffer(part.data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
         begins = np.searchsorted(np.flatnonzero((part.data & 0xC0) != 0x80), part.offsets)
