@@ -25,7 +25,7 @@ STEP = 8
 
 
 def _pack(batches):
-    """One row for all vectors of a partition: how many, their ids, and their columns."""
+    """One row for all vectors of a partition: how many, their ids, their columns, and the bytes of a component."""
     ids, vectors = [], []
     for batch in batches:
         ids += batch.column("vec_id").to_pylist()
@@ -35,19 +35,22 @@ def _pack(batches):
         columns = np.zeros((max(map(len, vectors)), len(ids)), np.int64)
         for at, i in enumerate(order):
             columns[: len(vectors[i]), at] = vectors[i]
-        row = [[len(ids)], [np.array(ids, np.int64)[order].tobytes()], [columns.tobytes()]]
-        yield pa.RecordBatch.from_arrays([pa.array(row[0], pa.int64()), *(pa.array(x, pa.binary()) for x in row[1:])], ["n", "ids", "columns"])
+        size = next(s for s in (2, 4, 8) if s == 8 or np.array_equal(columns.astype(f"i{s}"), columns))
+        blobs = [np.array(ids, np.int64)[order].tobytes(), columns.astype(f"i{size}").tobytes()]
+        fields = [pa.array([len(ids)]), *(pa.array([x], pa.binary()) for x in blobs), pa.array([size])]
+        yield pa.RecordBatch.from_arrays(fields, ["n", "ids", "columns", "size"])
 
 
 def _blocks(vectors: DataFrame, size: int) -> tuple[DataFrame, int]:
     blocks = max(1, -(-vectors.count() // size))
-    packed = vectors.repartition(blocks).mapInArrow(_pack, "n long, ids binary, columns binary")
+    packed = vectors.repartition(blocks).mapInArrow(_pack, "n long, ids binary, columns binary, size long")
     numbered = packed.withColumn("block", F.spark_partition_id())
     return cut(numbered), blocks
 
 
-def _unpack(n: int, ids: pa.Scalar, columns: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(ids.as_buffer(), np.int64), np.frombuffer(columns.as_buffer(), np.int64).reshape(-1, n)
+def _unpack(n: pa.Scalar, ids: pa.Scalar, columns: pa.Scalar, size: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
+    columns = np.frombuffer(columns.as_buffer(), f"i{size.as_py()}").reshape(-1, n.as_py())
+    return np.frombuffer(ids.as_buffer(), np.int64), columns.astype(np.int64)
 
 
 def _lengths_after(columns: np.ndarray) -> np.ndarray:
@@ -104,16 +107,21 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFra
     queries, _ = _blocks(clean.where("is_query"), BLOCK_QUERIES)
     meetings = queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
 
+    packed = ["n", "ids", "columns", "size"]
+
     def search(batches):
         for batch in batches:
             found = []
-            for n, i, c, m, j, d in zip(*(batch.column(x) for x in ("q_n", "q_ids", "q_columns", "n", "ids", "columns"))):
-                found += best_in_block(*_unpack(n.as_py(), i, c), *_unpack(m.as_py(), j, d), k)
+            for row in zip(*(batch.column(x) for x in (*(f"q_{x}" for x in packed), *packed))):
+                found += best_in_block(*_unpack(*row[:4]), *_unpack(*row[4:]), k)
             columns = list(zip(*found)) or [[], [], []]
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["query_id", "vec_id", "score"])
 
-    meetings = meetings.select("block", *(F.col(x).alias(f"q_{x}") for x in ("n", "ids", "columns")))
-    found = meetings.join(candidates, "block").mapInArrow(search, "query_id long, vec_id long, score long")
+    # Every block of candidates gets a copy of all queries.  Spark takes that side for as small as one
+    # copy, and would broadcast it; shuffled, no machine holds more than a few blocks at a time.
+    meetings = meetings.select("block", *(F.col(x).alias(f"q_{x}") for x in packed)).repartition(4 * blocks, "block")
+    pairs = meetings.hint("merge").join(candidates.repartition(4 * blocks, "block"), "block")
+    found = pairs.mapInArrow(search, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -84,6 +84,12 @@ def test_search_matches_brute_force(spark):
     assert found == expected
 
 
+def test_search_broadcasts_no_vectors(spark, capsys):
+    rows = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(20)], "vec_id long, embedding array<float>")
+    nearest_vectors(rows, rows.vec_id % 10 == 0).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_contamination_matches_brute_force(spark):
     rng = random.Random(7)
     make = lambda n: " ".join(rng.choice("the of and red fox dog cat ran sat hid".split()) for _ in range(n))
