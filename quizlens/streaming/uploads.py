@@ -33,12 +33,19 @@ _WITH_HEADER = "upload_id long, line_no long, line string, header_line string"
 _HEADER_STATE = "header string, pending_no array<long>, pending_line array<string>"
 PARSED_SCHEMA = ("upload_id long, line_no long, line string, timestamp long, solving_id long, question_id string, "
                  "user_answer string, elapsed_time long, user_id string, reason string")
+BATCH_BYTES = 2**29
 
 
-def line_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
+def _arriving(spark: SparkSession, schema, source_dir: str, files_per_batch: int | None) -> DataFrame:
+    """Parquet files as they arrive.  A micro-batch takes what has arrived up to ``BATCH_BYTES``, as each
+    one costs much the same however few rows it has, or a number of files if one is given."""
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(schema).option(*limit).parquet(source_dir)
+
+
+def line_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Upload lines arriving as parquet files in ``source_dir``, read with a declared schema."""
-    return (spark.readStream.schema(UPLOAD_LINES_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source_dir))
+    return _arriving(spark, UPLOAD_LINES_SCHEMA, source_dir, files_per_batch)
 
 
 def with_headers(lines: DataFrame) -> DataFrame:
@@ -86,8 +93,8 @@ def ingest(lines: DataFrame, out_dir: str, checkpoint: str, available_now: bool
     return writer.start()
 
 
-def parsed_stream(spark: SparkSession, parsed_dir: str, files_per_batch: int = 1) -> DataFrame:
-    return spark.readStream.schema(PARSED_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(parsed_dir)
+def parsed_stream(spark: SparkSession, parsed_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    return _arriving(spark, PARSED_SCHEMA, parsed_dir, files_per_batch)
 
 
 def ingested_rows(spark: SparkSession, parsed_dir: str) -> DataFrame:

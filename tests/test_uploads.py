@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from quizlens.plans import uploads as PU
 from quizlens.sources import uploads as UP
 from quizlens.sources.tables import LOG_SCHEMA
+from quizlens.streaming import uploads as ST
 
 # Made-up upload files for the test: three separators/orders, the odd forms listed in
 # the parser's rules, and junk lines.
@@ -69,3 +71,13 @@ def test_upsert_rules(spark):
     assert bad.count() == 2 and len(got) == 2
     again, _ = PU.merge(merged, PU.upload_candidates(rows, files))
     assert sorted(map(tuple, PU.merged_view(again).collect())) == sorted(map(tuple, PU.merged_view(merged).collect()))
+
+
+@pytest.mark.parametrize("job", ["answer_votes", "hourly_activity", "question_stats"])
+def test_waiting_files_make_one_batch(spark, tmp_path, job):
+    rows = [(1, n, "", 1000 * n, 1, "q1", "a", 1000, f"u{n}", None) for n in range(2, 8)]
+    parsed = str(tmp_path / "parsed")
+    spark.createDataFrame(rows, ST.PARSED_SCHEMA).repartition(3).write.parquet(parsed)
+    query = getattr(ST, job)(ST.parsed_stream(spark, parsed), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert [p.numInputRows for p in query.recentProgress if p.numInputRows] == [6]
