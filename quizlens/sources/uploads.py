@@ -26,7 +26,6 @@ from quizlens.sources.tables import LOG_COLUMNS
 MISSING_TOKENS = ["", "NA", "nan", "null", "NaN", "None", "N/A", "NULL", "n/a", "<NA>"]
 
 NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_TEXT_COLUMNS = ["question_id", "user_answer", "user_id"]
 
 PARSED_COLUMNS = ["upload_id", "line_no"] + LOG_COLUMNS
 QUARANTINE_COLUMNS = ["upload_id", "line_no", "line", "reason"]
@@ -45,12 +44,22 @@ def _unquote(c: Column) -> Column:
     return F.regexp_replace(c, r'^"(.*)"$', "$1")
 
 
-def header_parts(header_line: Column) -> tuple[Column, Column, Column]:
-    """(is_tab, names, valid) of a header line."""
-    h = clean_line(header_line)
+def clean_header(line: Column) -> Column:
+    """A header line with lower-case names, free of quotes and surrounding spaces, between its separators.
+
+    This is worked out once for each file, so that the file's data lines only have to split it.
+    """
+    h = clean_line(line)
     tab = F.instr(h, "\t") > 0
     names = F.transform(_split(h, tab), lambda n: F.lower(F.trim(_unquote(F.trim(n)))))
-    valid = F.array_sort(names) == F.array(*[F.lit(c) for c in sorted(LOG_COLUMNS)])
+    return F.when(tab, F.array_join(names, "\t")).otherwise(F.array_join(names, ","))
+
+
+def header_parts(header_line: Column) -> tuple[Column, Column, Column]:
+    """(is_tab, names, valid) of a header line from ``clean_header``."""
+    tab = F.instr(header_line, "\t") > 0
+    names = _split(header_line, tab)
+    valid = F.sort_array(names) == F.array(*[F.lit(c) for c in sorted(LOG_COLUMNS)])
     return tab, names, valid
 
 
@@ -68,7 +77,7 @@ def epoch_millis(field: Column) -> Column:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Parse data lines that carry their file's ``header_line``.
+    """Parse data lines that carry their file's ``header_line``, as ``clean_header`` gives it.
 
     Input columns: upload_id, line_no, line, header_line (null when the file has no
     header yet).  Output: the parsed columns plus ``line`` and ``reason`` (null for a
@@ -81,40 +90,30 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     d = d.where(F.col("_text").rlike(r"\S"))
     d = d.withColumn("_fields", _split(F.col("_text"), F.col("_tab")))
     tokens = F.array(*[F.lit(t) for t in MISSING_TOKENS])
-
-    def field(name: str) -> Column:
-        pos = F.array_position(F.col("_names"), F.lit(name)).cast("int")
-        raw = _unquote(F.when(pos > 0, F.try_element_at(F.col("_fields"), pos)))
-        return F.when(~F.array_contains(tokens, raw), raw)
-
-    d = d.withColumns({f"_raw_{c}": field(c) for c in LOG_COLUMNS})
-    typed = {
-        "timestamp": epoch_millis(F.col("_raw_timestamp")),
-        "solving_id": number_field(F.col("_raw_solving_id")),
-        "elapsed_time": number_field(F.col("_raw_elapsed_time")),
-    }
-    d = d.withColumns({c: e for c, e in typed.items()})
-    bad_type = sum(
-        (F.when(F.col(f"_raw_{c}").isNotNull() & F.col(c).isNull(), 1).otherwise(0) for c in typed), F.lit(0)
-    ) > 0
+    # Fields are handled as arrays: written out for each column, the generated code is too long for
+    # the JVM to compile, and parsing takes three times as long.
+    place = lambda c: F.array_position(F.col("_names"), c).cast("int") - 1
+    picked = F.transform(F.array(*[F.lit(c) for c in LOG_COLUMNS]), lambda c: F.get("_fields", place(c)))
+    d = d.withColumn("_raw", F.transform(F.transform(picked, _unquote), lambda f: F.when(~F.array_contains(tokens, f), f)))
+    raw = {c: F.get("_raw", F.lit(i)) for i, c in enumerate(LOG_COLUMNS)}
+    whole = ["solving_id", "elapsed_time"]
+    d = d.withColumns({"timestamp": epoch_millis(raw["timestamp"]), "_whole": F.transform(F.array(*[raw[c] for c in whole]), number_field)})
+    typed = {"timestamp": F.col("timestamp"), **{c: F.get("_whole", F.lit(i)) for i, c in enumerate(whole)}}
+    bad_type = F.lit(False)
+    for c, value in typed.items():
+        bad_type = bad_type | (raw[c].isNotNull() & value.isNull())
     reason = (
         F.when(F.col("_names").isNull(), "no_header")
         .when(~F.col("_valid"), "bad_header")
         .when(F.size("_fields") != 6, "field_count")
         .when(bad_type, "bad_type")
     )
-    return d.select(
-        "upload_id", "line_no", "line",
-        *[F.col(c).cast("long").alias(c) for c in ["timestamp", "solving_id"]],
-        *[F.col(f"_raw_{c}").alias(c) for c in ["question_id", "user_answer"]],
-        F.col("elapsed_time").cast("long").alias("elapsed_time"), F.col("_raw_user_id").alias("user_id"),
-        reason.alias("reason"),
-    )
+    return d.select("upload_id", "line_no", "line", *[typed.get(c, raw[c]).alias(c) for c in LOG_COLUMNS], reason.alias("reason"))
 
 
 def attach_headers(lines: DataFrame) -> DataFrame:
     """Attach each file's header line (line 1) to its other lines, by a join on upload_id."""
-    headers = lines.where(F.col("line_no") == 1).select("upload_id", F.col("line").alias("header_line"))
+    headers = lines.where(F.col("line_no") == 1).select("upload_id", clean_header(F.col("line")).alias("header_line"))
     data = lines.where(F.col("line_no") > 1)
     return data.join(headers, "upload_id", "left")
 

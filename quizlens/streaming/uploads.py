@@ -49,7 +49,7 @@ def line_stream(spark: SparkSession, source_dir: str, files_per_batch: int | Non
 
 
 def with_headers(lines: DataFrame) -> DataFrame:
-    """Attach each upload's header line to its data lines, keeping headers in state.
+    """Attach each upload's cleaned header line to its data lines, keeping headers in state.
 
     Lines that arrive before their header wait in the state until it comes.  The state
     function is a closure, so it is shipped to the Python workers by value.
@@ -78,7 +78,8 @@ def with_headers(lines: DataFrame) -> DataFrame:
         for frame in out:
             yield frame[["upload_id", "line_no", "line", "header_line"]]
 
-    return lines.groupBy("upload_id").applyInPandasWithState(
+    line = F.when(F.col("line_no") == 1, UP.clean_header(F.col("line"))).otherwise(F.col("line"))
+    return lines.withColumn("line", line).groupBy("upload_id").applyInPandasWithState(
         attach_header, _WITH_HEADER, _HEADER_STATE, "append", GroupStateTimeout.NoTimeout
     )
 

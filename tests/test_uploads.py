@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -81,3 +82,11 @@ def test_waiting_files_make_one_batch(spark, tmp_path, job):
     query = getattr(ST, job)(ST.parsed_stream(spark, parsed), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
     query.awaitTermination()
     assert [p.numInputRows for p in query.recentProgress if p.numInputRows] == [6]
+
+
+def test_parser_is_short_enough_to_compile(spark, capsys):
+    # the JVM interprets methods of more than 8,000 bytes, which takes several times as long
+    lines = spark.createDataFrame([(1, 2, "x", "y")], "upload_id long, line_no long, line string, header_line string")
+    UP.parse_lines(lines).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
