@@ -144,16 +144,18 @@ def answer_votes(rows: DataFrame, out_dir: str, checkpoint: str, available_now:
              .withColumn("answer", ans).where(F.col("answer").isNotNull() & (F.col("answer") != ""))
              .groupBy("question_id", "answer").agg(F.count(F.lit(1)).alias("votes")))
     votes_dir, keys_dir = f"{out_dir}/votes", f"{out_dir}/keys"
+    append_votes, append_keys = _append_changes(votes_dir), _append_changes(keys_dir)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(int(batch_id)).cast("long")).write.mode("append").parquet(votes_dir)
+        append_votes(batch, batch_id)
         spark = batch.sparkSession
-        touched = batch.select("question_id").distinct()
+        # read from the written votes: using the batch again would count it again, with all its state
+        touched = spark.read.parquet(votes_dir).where(F.col("_batch") == int(batch_id)).select("question_id")
         current = latest_per_key(spark, votes_dir, ["question_id", "answer"]).join(touched, "question_id", "left_semi")
         keys = current.groupBy("question_id").agg(
             F.min_by(F.col("answer"), F.struct((-F.col("votes")).alias("v"), F.col("answer").alias("a")))
             .alias("assumed_correct_answer"), F.max("votes").alias("votes"))
-        keys.withColumn("_batch", F.lit(int(batch_id)).cast("long")).write.mode("append").parquet(keys_dir)
+        append_keys(keys, batch_id)
 
     return _start(votes, sink, checkpoint, available_now)
 

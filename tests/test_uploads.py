@@ -90,3 +90,13 @@ def test_parser_is_short_enough_to_compile(spark, capsys):
     UP.parse_lines(lines).explain("codegen")
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) <= 8000
+
+
+def test_votes_of_a_batch_are_counted_once(spark, tmp_path):
+    rows = [(1, n, "", 1000 * n, 1, "q1", "ab"[n % 2], 1000, f"u{n}", None) for n in range(2, 9)]
+    parsed = str(tmp_path / "parsed")
+    spark.createDataFrame(rows, ST.PARSED_SCHEMA).write.parquet(parsed)
+    query = ST.answer_votes(ST.parsed_stream(spark, parsed), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert sum(op.numRowsUpdated for p in query.recentProgress for op in p.stateOperators) == 2
+    assert [tuple(r) for r in ST.answer_key_table(spark, str(tmp_path / "out")).collect()] == [("q1", "a", 4)]
