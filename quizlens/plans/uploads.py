@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quizlens.plans.output import cut, is_complete, materialize, read_back, write_table
@@ -63,19 +63,16 @@ def upload_candidates(rows: DataFrame, files: DataFrame) -> DataFrame:
 
 def pick_winners(candidates: DataFrame) -> DataFrame:
     """One row per key from candidate rows (of stored state, log and uploads alike)."""
-    ups = candidates.where(F.col("source") == "upload")
-    logs = candidates.where(F.col("source") == "log")
     rest = [c for c in _STATE_COLUMNS if c not in KEY]
-    up_rank = F.struct("uploaded_at", "upload_id", "line_no", *[c for c in rest if c not in ("uploaded_at", "upload_id", "line_no")])
-    up_best = ups.groupBy(*KEY).agg(F.max(up_rank).alias("_w")).select(
-        *KEY, F.lit(1).alias("_p"), "_w")
-    log_rank = F.struct("solving_id", "elapsed_time", "user_answer",
-                        *[c for c in rest if c not in ("solving_id", "elapsed_time", "user_answer")])
-    log_best = logs.groupBy(*KEY).agg(F.min(log_rank).alias("_l")).select(
-        *KEY, F.lit(0).alias("_p"), "_l")
-    unified = up_best.select(*KEY, "_p", *[F.col("_w").getField(c).alias(c) for c in rest]).unionByName(
-        log_best.select(*KEY, "_p", *[F.col("_l").getField(c).alias(c) for c in rest]))
-    best = unified.groupBy(*KEY).agg(F.max(F.struct("_p", *rest)).alias("_b"))
+
+    def ranked(source: str, *first: str) -> Column:
+        return F.when(F.col("source") == source, F.struct(*first, *[c for c in rest if c not in first]))
+
+    best = candidates.groupBy(*KEY).agg(F.max(ranked("upload", "uploaded_at", "upload_id", "line_no")).alias("_upload"),
+                                        F.min(ranked("log", "solving_id", "elapsed_time", "user_answer")).alias("_log"))
+    winner = F.when(F.col("_upload").isNotNull(), F.struct(*[F.col("_upload").getField(c).alias(c) for c in rest])).otherwise(
+        F.struct(*[F.col("_log").getField(c).alias(c) for c in rest]))
+    best = best.select(*KEY, winner.alias("_b"))
     return best.select(*[F.col(c) if c in KEY else F.col("_b").getField(c).alias(c) for c in _STATE_COLUMNS])
 
 

@@ -209,15 +209,13 @@ def upsert(rows: DataFrame, data_dir: str, base: str, checkpoint: str, available
         latest = _latest_version(s, base)
         if latest is not None and latest[0] >= batch_id:
             return
+        cand = PU.upload_candidates(UP.good_rows(batch), files)
         if latest is None:
-            initial = PU.log_candidates(read_answer_log(s, data_dir))
-            state, bad = PU.merge(initial.limit(0), initial)
-            path0 = write_table(state, f"{base}/log/batch=initial")
-            write_table(bad, f"{base}/quarantine/batch=initial")
-            state = read_back(s, path0)
+            # the stored log joins the first batch, so that it is not written once more on its own
+            cand = PU.log_candidates(read_answer_log(s, data_dir)).unionByName(cand)
+            state = cand.limit(0)
         else:
             state = read_back(s, latest[1])
-        cand = PU.upload_candidates(UP.good_rows(batch), files)
         merged, bad = PU.merge(state, cand)
         path = write_table(merged, f"{base}/log/batch={batch_id}")
         write_table(bad, f"{base}/quarantine/batch={batch_id}")

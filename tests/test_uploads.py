@@ -100,3 +100,19 @@ def test_votes_of_a_batch_are_counted_once(spark, tmp_path):
     query.awaitTermination()
     assert sum(op.numRowsUpdated for p in query.recentProgress for op in p.stateOperators) == 2
     assert [tuple(r) for r in ST.answer_key_table(spark, str(tmp_path / "out")).collect()] == [("q1", "a", 4)]
+
+
+def test_stored_log_is_merged_with_the_first_batch(spark, tmp_path):
+    data, parsed, base = (str(tmp_path / name) for name in ("data", "parsed", "merged"))
+    log = [(10, 2, "q1", "a", 1000, "u1"), (20, 1, "q2", "c", 5, "u1"), (None, 1, "q3", "c", 5, "u1")]
+    spark.createDataFrame(log, LOG_SCHEMA).write.parquet(f"{data}/answer_log.parquet")
+    files = spark.createDataFrame([(1, dt.datetime(2020, 1, 1))], "upload_id long, uploaded_at timestamp")
+    files.select("upload_id", F.lit("a.csv").alias("file_name"), "uploaded_at", F.lit(1).cast("long").alias("file_bytes")).write.parquet(
+        f"{data}/upload_files.parquet")
+    rows = [(1, 2, "", 20, 9, "q2", None, 6, "u1", None), (1, 3, "", 30, 9, "q4", "a", 6, None, None)]
+    spark.createDataFrame(rows, ST.PARSED_SCHEMA).write.parquet(parsed)
+    ST.upsert(ST.parsed_stream(spark, parsed), data, base, str(tmp_path / "checkpoint")).awaitTermination()
+    merged = {r.question_id: (r.source, r.user_answer) for r in ST.merged_log(spark, base).collect()}
+    assert merged == {"q1": ("log", "a"), "q2": ("upload", None)}
+    assert [p.name for p in (tmp_path / "merged/log").iterdir()] == ["batch=0"]
+    assert spark.read.parquet(f"{base}/quarantine/batch=0").count() == 2
