@@ -137,9 +137,10 @@ def column_roles(df: DataFrame, max_distinct: int = 20) -> DataFrame:
 
 def duplicate_count(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
     """Surplus rows: rows minus distinct combinations of ``subset`` (whole rows if None).
-    Nulls compare equal.  The count is two hash aggregations with map-side combine."""
+    Nulls compare equal.  Rows are dealt out by their keys before they are grouped: few repeat, so
+    grouping them where they are read would hold most rows of a file block in memory."""
     keys = list(subset or df.columns)
-    groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    groups = df.select(*keys).repartition(*keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     label = "all" if subset is None else ",".join(keys)
     return groups.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("surplus")).select(
         F.lit(label).alias("subset"), "surplus"

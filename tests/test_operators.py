@@ -19,6 +19,7 @@ from quizlens.operators import metrics as ME
 from quizlens.operators import outliers as OL
 from quizlens.operators import splits as SP
 from quizlens.operators.ordered import fill_along, ordered_position
+from quizlens.operators.profile import duplicate_count
 
 
 def test_quantile_interpolates_like_pandas(spark):
@@ -220,3 +221,11 @@ def test_calendar_parts_are_utc(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert row["hour"] == 0 and row["day_name"] == "Sunday" and str(row["date"]) == "2019-09-01"
+
+
+def test_surplus_rows_are_grouped_after_they_are_dealt_out(spark, capsys):
+    rows = spark.createDataFrame([("a", 1), ("a", 1), ("a", 2), (None, 1), (None, 1), (None, None)], "k string, v long")
+    assert duplicate_count(rows).first().surplus == 2 and duplicate_count(rows, ["k"]).first().surplus == 4
+    rows.transform(duplicate_count, ["k"]).explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Exchange hashpartitioning(k") > plan.rindex("HashAggregate")
