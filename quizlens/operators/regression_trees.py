@@ -1,0 +1,205 @@
+"""Regression forests and gradient boosting on squared loss over large tables of answers.
+
+Both work on binned features.  Boosting keeps the rows in packed blocks where they lie; each
+level of a tree takes one pass over them, which sends the driver counts and sums for each node
+and bin.  A forest draws a bootstrap weight for every row and tree, and at once sums them up over
+rows with equal bins.  What is left of a tree's sample depends on the number of bin combinations
+(two million at most for four features of 32 bins and a flag), and the tree grows from it in a task.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from functools import partial
+
+import numpy as np
+import pandas as pd
+from pyspark import StorageLevel, TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quizlens.operators.boosted_trees import best_splits
+from quizlens.plans.output import cut
+
+BLOCK_ROWS = 200_000
+# Trees that are applied anew in each pass before the rows' residuals are kept anew.
+ROUNDS_PER_CUT = 10
+QUANTILES = 128
+
+
+def _edges(rows: DataFrame, features: Sequence[str], bins: int) -> list[np.ndarray]:
+    """For each feature its distinct quantiles, which part ``bins`` bins of similar size."""
+    shares = [i / bins for i in range(1, bins)]
+    found = rows.agg(*[F.percentile_approx(F.col(c).cast("double"), shares) for c in features]).first()
+    return [np.unique(e or [0.0]) for e in found]
+
+
+def _bins(batch: pd.DataFrame, features: Sequence[str], edges: list[np.ndarray]) -> np.ndarray:
+    """The number of edges below each value, as [feature, row]."""
+    return np.stack([np.searchsorted(e, batch[c].to_numpy(float)) for c, e in zip(features, edges)]).astype(np.uint8)
+
+
+def _descend(bins: np.ndarray, node: np.ndarray, feature: np.ndarray, edge: np.ndarray) -> np.ndarray:
+    """The child that each row reaches from its node of a level."""
+    if len(feature) <= 8:
+        above = np.zeros(len(node), bool)
+        for i, (f, e) in enumerate(zip(feature, edge)):
+            above |= (node == i) & (bins[f] > e)
+    else:
+        above = bins[feature[node], np.arange(len(node))] > edge[node]
+    return 2 * node + above
+
+
+def _values(bins: np.ndarray, levels: list, leaves: np.ndarray) -> np.ndarray:
+    node = np.zeros(bins.shape[1], np.uint16)
+    for feature, edge in levels:
+        node = _descend(bins, node, feature, edge)
+    return leaves[node]
+
+
+def _histogram(bins: np.ndarray, node: np.ndarray, nodes: int, width: int, weights: np.ndarray | None) -> np.ndarray:
+    """Rows, or the sum of their weights, as [node, feature, bin]."""
+    at = node.astype(np.int64) * width
+    return np.stack([np.bincount(at + b, weights, nodes * width).reshape(nodes, width) for b in bins], axis=1)
+
+
+def _grow(n: np.ndarray, s: np.ndarray):
+    """Feature, edge and gain of each node's best split, and the means of all children."""
+    feature, edge, gain = best_splits(n, s, 1)
+    at, last = np.arange(len(n)), np.minimum(edge, n.shape[2] - 1)
+
+    def sides(x: np.ndarray) -> np.ndarray:
+        left = x.cumsum(axis=2)[at, feature]
+        return np.stack([left[at, last], left[:, -1] - left[at, last]], axis=1).ravel()
+
+    size = sides(n)
+    return feature, edge, gain, np.divide(sides(s), size, out=np.zeros(len(size)), where=size > 0.5)
+
+
+class Trees:
+    """Regression trees that are added up.  ``importances`` has a number for each feature; they sum to 1."""
+
+    def __init__(self, features: Sequence[str], edges: list[np.ndarray], trees: list, gains: np.ndarray):
+        self.features, self.edges, self.trees = list(features), edges, trees
+        self.importances = (gains / (gains.sum() or 1.0)).tolist()
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Add ``prediction``."""
+        features, edges, trees = self.features, self.edges, self.trees
+
+        def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                bins = _bins(batch, features, edges)
+                yield batch.assign(prediction=sum((_values(bins, *tree) for tree in trees), np.zeros(len(batch))))
+
+        return df.mapInPandas(score, df.withColumn("prediction", F.lit(0.0)).schema)
+
+
+# -- boosting ------------------------------------------------------------------------
+
+def _blocks(batches: Iterator[pd.DataFrame], features: list[str], edges: list[np.ndarray], label: str) -> Iterator[pd.DataFrame]:
+    def packed(held: list) -> pd.DataFrame:
+        bins, rest = np.concatenate([b for b, _ in held], axis=1), np.concatenate([r for _, r in held])
+        return pd.DataFrame({"bins": [bins.tobytes()], "rest": [rest.tobytes()]})
+
+    held, size = [], 0
+    for batch in batches:
+        held.append((_bins(batch, features, edges), batch[label].to_numpy(float)))
+        size += len(batch)
+        if size >= BLOCK_ROWS:
+            yield packed(held)
+            held, size = [], 0
+    if size:
+        yield packed(held)
+
+
+def _rest(bins: np.ndarray, rest: np.ndarray, trees: list) -> np.ndarray:
+    """What the trees leave of the labels."""
+    return sum((-_values(bins, *tree) for tree in trees), rest)
+
+
+def boosted_regression(rows: DataFrame, features: Sequence[str], label: str, *, rounds: int = 100, rate: float = 0.1,
+                       depth: int = 3) -> Trees:
+    """Fit each tree to what the earlier ones leave; the first counts in full, the others by ``rate``."""
+    edges, width = _edges(rows, features, QUANTILES), len(features)
+    pack = partial(_blocks, features=list(features), edges=edges, label=label)
+    packed = cut(rows.select(*features, label).mapInPandas(pack, "bins binary, rest binary"))
+    blocks = packed.rdd.map(lambda r: (np.frombuffer(r.bins, np.uint8).reshape(width, -1), np.frombuffer(r.rest))).persist(StorageLevel.MEMORY_AND_DISK)
+    trees, pending, gains = [], [], np.zeros(width)
+
+    def statistics(levels: list, done: list) -> np.ndarray:
+        """Rows and sums of residuals as [2, node, feature, bin]."""
+        nodes = 1 << len(levels)
+
+        def count(part: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
+            total = np.zeros((2, nodes, width, QUANTILES))
+            for bins, labels in part:
+                rest, node = _rest(bins, labels, done), np.zeros(len(labels), np.uint8)
+                for level in levels:
+                    node = _descend(bins, node, *level)
+                total += [_histogram(bins, node, nodes, QUANTILES, None), _histogram(bins, node, nodes, QUANTILES, rest)]
+            yield total
+
+        return sum(blocks.mapPartitions(count).collect(), np.zeros((2, nodes, width, QUANTILES)))
+
+    for done in range(rounds):
+        if len(pending) == ROUNDS_PER_CUT:
+            old, known = blocks, pending
+            blocks = old.map(lambda block, known=known: (block[0], _rest(*block, known))).persist(StorageLevel.MEMORY_AND_DISK)
+            blocks.count()
+            old.unpersist()
+            pending = []
+        levels = []
+        for _ in range(depth):
+            feature, edge, gain, means = _grow(*statistics(levels, pending))
+            np.add.at(gains, feature, gain)
+            levels.append((feature, edge))
+        trees.append((levels, means * (rate if done else 1.0)))
+        pending = [*pending, trees[-1]]
+    blocks.unpersist()
+    return Trees(features, edges, trees, gains)
+
+
+# -- forests -------------------------------------------------------------------------
+
+def forest_regression(rows: DataFrame, features: Sequence[str], label: str, *, n_trees: int = 200, depth: int = 10,
+                      bins: int = 32, seed: int = 42) -> Trees:
+    """Average trees that each learn from a bootstrap sample of all rows and consider every feature at each split."""
+    edges, width, names = _edges(rows, features, bins), len(features), list(features)
+    places = bins ** np.arange(width, dtype=np.int64)
+
+    def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"cell": places @ _bins(batch, names, edges), "label": batch[label].astype(float)})
+
+    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rng = np.random.default_rng([seed, TaskContext.get().partitionId()])
+        for batch in batches:
+            cells, first = np.unique(batch["cell"].to_numpy(), return_index=True)
+            times = rng.poisson(1.0, (len(batch), n_trees)).astype(np.float32)
+            n = np.add.reduceat(times, first).T
+            s = np.add.reduceat(times * batch["label"].to_numpy()[:, None], first).astype(np.float32).T
+            yield pd.DataFrame([(t, *[x[n[t] > 0].tobytes() for x in (cells, n[t], s[t])]) for t in range(n_trees)],
+                               columns=["tree", "cells", "n", "s"])
+
+    def grow(part: pd.DataFrame) -> pd.DataFrame:
+        cells = np.frombuffer(b"".join(part["cells"]), np.int64)
+        n, s = [np.frombuffer(b"".join(part[c]), np.float32) for c in ("n", "s")]
+        at = np.stack([cells // p % bins for p in places]).astype(np.uint8)
+        node, splits, gains = np.zeros(len(cells), np.uint16), [], np.zeros(width)
+        for level in range(depth):
+            feature, edge, gain, means = _grow(_histogram(at, node, 1 << level, bins, n), _histogram(at, node, 1 << level, bins, s))
+            np.add.at(gains, feature, gain)
+            splits += [feature, edge]
+            node = _descend(at, node, feature, edge)
+        return pd.DataFrame([(part["tree"].iloc[0], np.concatenate(splits), means, gains / (gains.sum() or 1.0))],
+                            columns=["tree", "splits", "leaves", "gains"])
+
+    cells = rows.select(*names, label).mapInPandas(combine, "cell long, label double").repartition("cell").sortWithinPartitions("cell", "label")
+    drawn = cells.mapInPandas(draw, "tree int, cells binary, n binary, s binary")
+    found = drawn.groupBy("tree").applyInPandas(grow, "tree int, splits array<int>, leaves array<double>, gains array<double>").collect()
+    ends, trees = np.cumsum([1 << level for level in range(depth) for _ in range(2)])[:-1], []
+    for row in sorted(found, key=lambda r: r.tree):
+        parts = np.split(np.array(row.splits), ends)
+        trees.append((list(zip(parts[::2], parts[1::2])), np.array(row.leaves) / len(found)))
+    return Trees(features, edges, trees, sum((np.array(r.gains) for r in found), np.zeros(width)))
